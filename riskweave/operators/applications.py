@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.text import non_empty
 from riskweave.functions.times import apply_timestamp, full_datetime_seconds, seconds_to_text
+from riskweave.sources.tables import APPLY_TS_SQL
 
 
 def normalize_apply_time(applications: DataFrame) -> DataFrame:
@@ -46,3 +47,27 @@ def declared_phone_sharing(applications: DataFrame) -> DataFrame:
         F.count_distinct("value").cast("bigint").alias("n_applicants"),
         F.count_distinct(F.struct("value", "test_date")).cast("bigint").alias("n_applications"),
     )
+
+
+# Reference SQL (DuckDB).
+NORMALIZE_APPLY_TIME_SQL = (
+    "SELECT value, test_date, apply_ts, strftime(apply_ts, '%Y-%m-%d %H:%M:%S') AS apply_text"
+    " FROM (SELECT *, " + APPLY_TS_SQL.format(x="test_date") + " AS apply_ts FROM loan_applications)"
+)
+
+TEXT_TO_EPOCH_SQL = (
+    "SELECT value, test_date, CAST(epoch(CASE WHEN regexp_full_match(test_date,"
+    " '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(test_date, '%Y-%m-%d %H:%M:%S') END)"
+    " AS BIGINT) AS apply_s FROM loan_applications"
+)
+
+APPLICATION_REJECTS_SQL = (
+    "SELECT value, mobile, test_date, CASE WHEN value IS NULL THEN 'no_identity' ELSE 'bad_date' END AS reason"
+    " FROM loan_applications WHERE value IS NULL OR " + APPLY_TS_SQL.format(x="test_date") + " IS NULL"
+)
+
+DECLARED_PHONE_SHARING_SQL = (
+    "SELECT mobile, count(DISTINCT value) AS n_applicants,"
+    " count(DISTINCT (coalesce(value, chr(0)) || chr(1) || coalesce(test_date, chr(0)))) AS n_applications"
+    " FROM loan_applications WHERE mobile <> '' GROUP BY mobile"
+)

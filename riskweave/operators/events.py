@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 
 from riskweave.functions.text import non_empty
 from riskweave.functions.times import event_seconds, utc_day, valid_event_time
-from riskweave.sources.tables import HistorySpec, flatten_history
+from riskweave.sources.tables import (
+    CONTACTS_SQL,
+    ID_HISTORY_SCAN_SQL,
+    VALID_ID_EVENTS_SQL,
+    VALID_MOBILE_EVENTS_SQL,
+    HistorySpec,
+    flatten_history,
+)
 
 # Gap, in seconds, within which a repeat of an action is a burst duplicate.
 BURST_GAP_SECONDS = 5 * 60 * 60
@@ -185,3 +192,54 @@ def consolidate_history(history: DataFrame, spec: HistorySpec) -> DataFrame:
         F.coalesce(F.col(spec.events), F.array().cast(history.schema[spec.events].dataType)).alias(spec.events),
     )
 
+
+
+# Reference SQL (DuckDB); see riskweave.sources.tables for the shared fragments.
+
+# Burst-free events of a valid-event query {valid} keyed by {key}.
+BURST_DEDUP_SQL = (
+    "SELECT {key}, event_s, eventoccurtime, partnercode, eventtype, accountmobile, idnumber, deviceid,"
+    " accountemail, qqnumber FROM (SELECT *, lag(event_s) OVER (PARTITION BY {key}, coalesce(partnercode, ''),"
+    " event_s // 86400, coalesce(accountmobile, ''), coalesce(idnumber, ''), coalesce(eventtype, '')"
+    " ORDER BY eventoccurtime, seq, deviceid NULLS FIRST, accountemail NULLS FIRST, qqnumber NULLS FIRST,"
+    " contact_mobile NULLS FIRST) AS prev FROM ({valid}))"
+    " WHERE prev IS NULL OR event_s - prev > 18000"
+)
+
+
+BURST_DEDUP_IDS_SQL = BURST_DEDUP_SQL.format(key="id", valid=VALID_ID_EVENTS_SQL)
+BURST_DEDUP_MOBILES_SQL = BURST_DEDUP_SQL.format(key="mobile", valid=VALID_MOBILE_EVENTS_SQL)
+
+CLEAN_EVENT_TIME_SQL = f"SELECT id, eventoccurtime, event_s FROM ({VALID_ID_EVENTS_SQL})"
+
+EPOCH_TO_TEXT_SQL = (
+    "SELECT id, event_s, strftime(make_timestamp(event_s * 1000000), '%Y-%m-%d %H:%M:%S') AS event_text"
+    f" FROM ({VALID_ID_EVENTS_SQL})"
+)
+
+ACTION_KEY_SQL = (
+    "SELECT id, event_s, 'pc:' || coalesce(partnercode, '') || ',et:' || CAST(event_s // 86400 AS VARCHAR)"
+    " || ',mob:' || coalesce(accountmobile, '') || ',id:' || coalesce(idnumber, '') || ',did:,type:'"
+    f" || coalesce(eventtype, '') AS action_key FROM ({VALID_ID_EVENTS_SQL})"
+)
+
+CONTACT_NUMBERS_SQL = (
+    "SELECT id, contact_mobile, " + CONTACTS_SQL.format(x="contact_mobile") + f" AS contacts FROM ({ID_HISTORY_SCAN_SQL})"
+)
+
+CAPPED_DISTINCT_COUNTS_SQL = (
+    "SELECT k.id, "
+    + ", ".join(
+        f"CAST(least(count(DISTINCT CASE WHEN e.{c} <> '' THEN e.{c} END), 9) AS INTEGER) AS {n}"
+        for n, c in SIGNATURE_FIELDS
+    )
+    + f" FROM (SELECT DISTINCT id FROM id_histories) k LEFT JOIN ({ID_HISTORY_SCAN_SQL}) e ON k.id = e.id GROUP BY k.id"
+)
+
+BURST_STATISTICS_SQL = (
+    "SELECT k.id, coalesce(a.n_events, 0) AS n_events, coalesce(a.n_valid, 0) AS n_valid,"
+    " coalesce(b.n_kept, 0) AS n_kept FROM (SELECT DISTINCT id FROM id_histories) k"
+    f" LEFT JOIN (SELECT id, count(*) AS n_events, count(*) FILTER (WHERE regexp_matches(eventoccurtime, '^[0-9]{{10}}'))"
+    f" AS n_valid FROM ({ID_HISTORY_SCAN_SQL}) GROUP BY id) a ON k.id = a.id"
+    f" LEFT JOIN (SELECT id, count(*) AS n_kept FROM ({BURST_DEDUP_IDS_SQL}) GROUP BY id) b ON k.id = b.id"
+)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskweave.operators.links import LINK_EDGES_SQL
 from riskweave.session import cut_lineage
 
 # Phones linked to more identities than this are treated as hubs by shared_phone_identities.
@@ -150,3 +151,18 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUND
         F.substring("node", 3, 1 << 30).alias("node"),
         F.substring("root", 3, 1 << 30).alias("component"),
     )
+
+
+# Reference SQL (DuckDB); shared_phone_identities is checked by a plain self-join.
+PHONE_LINK_DEGREES_SQL = (
+    f"SELECT mobile, count(DISTINCT id) AS n_ids FROM ({LINK_EDGES_SQL}) WHERE mobile IS NOT NULL GROUP BY mobile"
+)
+
+IDENTITY_LINK_DEGREES_SQL = f"SELECT id, count(DISTINCT mobile) AS n_mobiles FROM ({LINK_EDGES_SQL}) GROUP BY id"
+
+SHARED_PHONE_IDENTITIES_SQL = (
+    f"WITH e AS (SELECT DISTINCT id, mobile FROM ({LINK_EDGES_SQL}) WHERE mobile IS NOT NULL)"
+    f" SELECT i.id, coalesce(x.n, 0) AS n_shared FROM (SELECT DISTINCT id FROM ({LINK_EDGES_SQL})) i"
+    " LEFT JOIN (SELECT a.id, count(DISTINCT b.id) AS n FROM e a JOIN e b ON a.mobile = b.mobile AND a.id <> b.id"
+    " GROUP BY a.id) x ON i.id = x.id"
+)

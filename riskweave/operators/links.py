@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.text import contact_numbers, non_empty
 from riskweave.functions.times import SECONDS_PER_DAY, apply_seconds
 from riskweave.operators.events import valid_events
+from riskweave.sources.tables import APPLY_TS_SQL, CONTACTS_SQL, VALID_ID_EVENTS_SQL
 
 DEFAULT_LINK_FIELD = "accountmobile"
 MAX_LINKS = 50
@@ -163,3 +164,44 @@ def history_subset(history: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
     """History rows whose key equals a node, as stored; a semi join, so no row is invented."""
     wanted = nodes.filter(F.col(key).isNotNull()).select(key)
     return history.join(wanted, key, "left_semi")
+
+
+# Reference SQL (DuckDB) for the link queries, identity side, link field accountmobile.
+_LINK_APPS_SQL = (
+    "SELECT id, apply_dt, CAST(epoch(" + APPLY_TS_SQL.format(x="apply_dt") + ") AS BIGINT) AS apply_s"
+    " FROM (SELECT DISTINCT value AS id, test_date AS apply_dt FROM loan_applications WHERE value IS NOT NULL)"
+)
+_LINK_INC_SQL = (
+    "SELECT id, event_s, unnest(list_concat(" + CONTACTS_SQL.format(x="contact_mobile")
+    + ", CASE WHEN accountmobile <> '' THEN [accountmobile] ELSE [] END)) AS neighbour"
+    f" FROM ({VALID_ID_EVENTS_SQL})"
+)
+
+LINK_COUNTS_SQL = (
+    f"SELECT a.id, a.apply_dt, i.neighbour, count(*) AS link_count FROM ({_LINK_APPS_SQL}) a"
+    f" JOIN ({_LINK_INC_SQL}) i ON a.id = i.id AND i.event_s <= a.apply_s GROUP BY a.id, a.apply_dt, i.neighbour"
+)
+
+TOP_LINKS_SQL = (
+    "SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY id, apply_dt"
+    f" ORDER BY link_count DESC, neighbour) AS INTEGER) AS link_rank FROM ({LINK_COUNTS_SQL})) WHERE link_rank <= 50"
+)
+
+ENTITY_LINKS_SQL = (
+    "SELECT a.id, a.apply_dt, CASE WHEN count(t.neighbour) > 0"
+    " THEN string_agg(a.id || ':' || t.neighbour, ';' ORDER BY t.link_rank) ELSE a.id || ':' END AS links,"
+    f" CAST(count(t.neighbour) AS INTEGER) AS n_links FROM ({_LINK_APPS_SQL}) a"
+    f" LEFT JOIN ({TOP_LINKS_SQL}) t ON a.id = t.id AND a.apply_dt = t.apply_dt GROUP BY a.id, a.apply_dt"
+)
+
+LINK_EDGES_SQL = (
+    f"SELECT DISTINCT a.id, t.neighbour AS mobile FROM ({_LINK_APPS_SQL}) a"
+    f" LEFT JOIN ({TOP_LINKS_SQL}) t ON a.id = t.id AND a.apply_dt = t.apply_dt"
+)
+
+DECLARED_EDGES_SQL = f"SELECT id, mobile FROM ({LINK_EDGES_SQL}) UNION ALL SELECT value, mobile FROM loan_applications"
+
+HISTORY_SUBSET_IDS_SQL = f"SELECT * FROM id_histories WHERE id IN (SELECT id FROM ({LINK_EDGES_SQL}))"
+HISTORY_SUBSET_MOBILES_SQL = (
+    f"SELECT * FROM mobile_histories WHERE mobile IN (SELECT mobile FROM ({LINK_EDGES_SQL}) WHERE mobile IS NOT NULL)"
+)

@@ -20,7 +20,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.session import sized_broadcast
-from riskweave.sources.dictionaries import event_labels, label_dictionary, numeric_dictionary
+from riskweave.sources.dictionaries import (
+    EVENT_LABELS_SQL,
+    LABEL_DICTIONARY_SQL,
+    NUMERIC_DICTIONARY_SQL,
+    event_labels,
+    label_dictionary,
+    numeric_dictionary,
+)
 
 # Tokens removed before counting: empty, semicolon, the text null and a lone newline.
 STOP_TOKENS = ("", ";", "null", "\n")
@@ -264,3 +271,83 @@ def top_reasons(
 ) -> DataFrame:
     """Per line: the leading reasons joined by ``|`` (``rank_by`` is ``norm`` or ``weight``)."""
     return reason_slot_table(lines, norm_lines, label_lines, rank_by, candidates, slots).select("doc_id", "reasons")
+
+
+# Reference SQL (DuckDB).
+_PIECES_SQL = "string_split(split_part(sentence, ',', 1), ' ')"
+
+SENTENCE_TOKENS_SQL = (
+    f"SELECT doc_id, list_slice(p, 1, greatest(len(p) - 2, 0)) AS tokens, p[-1] AS score_date"
+    f" FROM (SELECT doc_id, {_PIECES_SQL} AS p FROM reason_lines)"
+)
+
+DROP_STOP_TOKENS_SQL = (
+    "SELECT doc_id, list_filter(tokens, lambda t: t NOT IN ('', ';', 'null', chr(10))) AS tokens"
+    f" FROM ({SENTENCE_TOKENS_SQL})"
+)
+
+TERM_FREQUENCY_SQL = (
+    f"SELECT doc_id, token, count(*) AS tf FROM (SELECT doc_id, unnest(tokens) AS token FROM ({DROP_STOP_TOKENS_SQL}))"
+    " GROUP BY doc_id, token"
+)
+
+TOKEN_WEIGHTS_SQL = (
+    "SELECT doc_id, token, tf, norm, round(sqrt(tf) * norm, 8) AS weight FROM (SELECT t.doc_id, t.token, t.tf,"
+    f" round(coalesce(n.norm, 0), 8) AS norm FROM ({TERM_FREQUENCY_SQL}) t LEFT JOIN ({NUMERIC_DICTIONARY_SQL}) n"
+    " ON t.token = n.token)"
+)
+
+TOP_TOKENS_SQL = (
+    "SELECT doc_id, token, norm, token_rank FROM (SELECT *, CAST(row_number() OVER (PARTITION BY doc_id"
+    f" ORDER BY norm DESC, token) AS INTEGER) AS token_rank FROM ({TOKEN_WEIGHTS_SQL})) WHERE token_rank <= 20"
+)
+
+UNKNOWN_TOKENS_SQL = (
+    f"SELECT token, count(*) AS n_lines, sum(tf) AS n_uses FROM ({TERM_FREQUENCY_SQL})"
+    f" WHERE token NOT IN (SELECT token FROM ({NUMERIC_DICTIONARY_SQL})) GROUP BY token"
+)
+
+# Label of a token from its parts p, time-window label tw and event label ev.
+_DECODE_SQL = (
+    f"CASE WHEN len(p) <= 2 THEN CASE WHEN contains(token, 'id') THEN '{LABEL_ID_LINKS}'"
+    f" WHEN contains(token, 'mob') THEN '{LABEL_PHONE_LINKS}' ELSE '' END"
+    " WHEN len(p) = 3 THEN CASE WHEN starts_with(p[1], 'mon') AND p[3] <> '0' THEN CASE WHEN p[1] = 'mon0'"
+    f" THEN '{LABEL_THIS_MONTH[0]}' || coalesce(ev, p[2]) || '{LABEL_THIS_MONTH[1]}'"
+    f" ELSE '{LABEL_LAST_MONTHS[0]}' || substr(p[1], 4) || '{LABEL_LAST_MONTHS[1]}' || coalesce(ev, p[2])"
+    f" || '{LABEL_LAST_MONTHS[2]}' END"
+    f" WHEN tw IS NOT NULL THEN tw || '{LABEL_TIME_WINDOW[0]}' || coalesce(ev, p[2]) || '{LABEL_TIME_WINDOW[1]}'"
+    " WHEN length(p[1]) = 5 AND regexp_full_match(p[1], '[+-]?[0-9]+') AND ev IS NOT NULL"
+    f" THEN '{LABEL_ALL_TIME[0]}' || ev || '{LABEL_ALL_TIME[1]}' ELSE '' END ELSE '' END"
+)
+
+# Decoded rows of a query {rows} with a token column.
+_WITH_REASON_SQL = (
+    "SELECT r.*, " + _DECODE_SQL + " AS reason FROM (SELECT *, string_split(token, '_') AS p FROM ({rows})) r"
+    f" LEFT JOIN (SELECT key AS w0, label AS tw FROM ({LABEL_DICTIONARY_SQL}) WHERE dict_file = 'timewindow') w"
+    " ON r.p[1] = w.w0"
+    f" LEFT JOIN (SELECT event_type AS w1, label AS ev FROM ({EVENT_LABELS_SQL})) e ON r.p[2] = e.w1"
+)
+
+DECODE_REASONS_SQL = (
+    "SELECT token, reason FROM ("
+    + _WITH_REASON_SQL.format(rows=f"SELECT DISTINCT unnest(tokens) AS token FROM ({DROP_STOP_TOKENS_SQL})")
+    + ")"
+)
+
+# Four reason slots per line, tokens ranked by {rank} descending then token.
+_TOP_REASONS_SQL = (
+    "WITH ranked AS (SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY {rank} DESC, token) AS rk"
+    f" FROM ({TOKEN_WEIGHTS_SQL})),"
+    " top AS (SELECT * FROM ranked WHERE rk <= 20),"
+    " dec AS ({decoded}),"
+    " firsts AS (SELECT doc_id, reason, min(rk) AS first_rk FROM dec GROUP BY doc_id, reason),"
+    " labels AS (SELECT doc_id, list(reason ORDER BY first_rk) FILTER (WHERE reason <> '') AS l FROM firsts"
+    " GROUP BY doc_id)"
+    " SELECT r.doc_id, array_to_string(list_slice(list_concat(coalesce(labels.l, []), ['', '', '', '']), 1, 4), '|')"
+    " AS reasons FROM reason_lines r LEFT JOIN labels ON r.doc_id = labels.doc_id"
+)
+
+TOP_REASONS_SQL = _TOP_REASONS_SQL.format(rank="norm", decoded=_WITH_REASON_SQL.format(rows="SELECT * FROM top"))
+TOP_REASONS_BY_WEIGHT_SQL = _TOP_REASONS_SQL.format(
+    rank="weight", decoded=_WITH_REASON_SQL.format(rows="SELECT * FROM top")
+)

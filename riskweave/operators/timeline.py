@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.times import apply_seconds, whole_days
 from riskweave.operators.events import valid_events
 from riskweave.operators.signatures import LOOKBACK_SECONDS
+from riskweave.sources.tables import APPLY_TS_SQL, VALID_ID_EVENTS_SQL
 
 
 def _apps(applications: DataFrame) -> DataFrame:
@@ -54,3 +55,26 @@ def whole_days_between(applications: DataFrame, events: DataFrame, key: str = "i
     return joined.select(
         "id", "apply_dt", "event_s", whole_days(F.col("apply_s"), F.col("event_s")).alias("day_diff")
     )
+
+
+# Reference SQL (DuckDB).
+_APPS_SQL = (
+    "SELECT id, apply_dt, CAST(epoch(" + APPLY_TS_SQL.format(x="apply_dt") + ") AS BIGINT) AS apply_s"
+    " FROM (SELECT DISTINCT value AS id, test_date AS apply_dt FROM loan_applications WHERE value IS NOT NULL)"
+)
+
+EVENTS_UP_TO_APPLICATION_SQL = (
+    f"SELECT a.id, a.apply_dt, e.event_s, e.eventtype, e.accountmobile FROM ({_APPS_SQL}) a"
+    f" LEFT JOIN ({VALID_ID_EVENTS_SQL}) e ON a.id = e.id AND e.event_s <= a.apply_s"
+)
+
+EVENTS_IN_LOOKBACK_SQL = (
+    f"SELECT a.id, a.apply_dt, e.event_s, e.eventtype, e.accountmobile FROM ({_APPS_SQL}) a"
+    f" LEFT JOIN ({VALID_ID_EVENTS_SQL}) e ON a.id = e.id AND a.apply_s - e.event_s > 0"
+    " AND a.apply_s - e.event_s < 62294400"
+)
+
+WHOLE_DAYS_BETWEEN_SQL = (
+    "SELECT a.id, a.apply_dt, e.event_s, CAST(floor((a.apply_s - e.event_s) / 86400) AS BIGINT) AS day_diff"
+    f" FROM ({_APPS_SQL}) a JOIN ({VALID_ID_EVENTS_SQL}) e ON a.id = e.id WHERE a.apply_s IS NOT NULL"
+)

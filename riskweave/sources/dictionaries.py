@@ -119,3 +119,39 @@ def dictionary_rejects(norm_lines: DataFrame, label_lines: DataFrame) -> DataFra
     return lines.select(
         "dict_file", "line_no", "line", reason.alias("reason")
     ).filter(F.col("reason").isNotNull())
+
+
+# Reference SQL (DuckDB) over the line tables.
+_STRIP_SQL = "regexp_replace(line, '^[ \\t\\n\\x0b\\f\\r]+|[ \\t\\n\\x0b\\f\\r]+$', '', 'g')"
+_NUMBER_SQL = (
+    "CASE WHEN regexp_full_match(trim(v, ' \t\n\x0b\f\r'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
+    " OR regexp_full_match(lower(trim(v, ' \t\n\x0b\f\r')), '[+-]?(inf|infinity|nan)')"
+    " THEN TRY_CAST(trim(v, ' \t\n\x0b\f\r') AS DOUBLE) END"
+)
+
+NUMERIC_DICTIONARY_SQL = (
+    "SELECT k AS token, arg_max(n, line_no) AS norm FROM (SELECT line_no, f[1] AS k, " + _NUMBER_SQL.replace("v", "f[2]")
+    + f" AS n FROM (SELECT line_no, str_split({_STRIP_SQL}, ',') AS f FROM norm_lines) WHERE len(f) = 2)"
+    " WHERE n IS NOT NULL GROUP BY k"
+)
+
+LABEL_DICTIONARY_SQL = (
+    "SELECT dict_file, f[1] AS key, arg_max(f[2], line_no) AS label FROM (SELECT dict_file, line_no,"
+    f" str_split({_STRIP_SQL}, ',') AS f FROM label_lines WHERE dict_file IN ('timewindow', 'event_map', 'partner_map'))"
+    " WHERE len(f) = 2 GROUP BY dict_file, f[1]"
+)
+
+VOCABULARY_LIST_SQL = (
+    f"SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS position, {_STRIP_SQL} AS entry"
+    " FROM label_lines WHERE dict_file = 'event'"
+)
+
+# Lower-case ASCII letters only.
+_ASCII_LOWER_SQL = "translate({x}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+
+EVENT_LABELS_SQL = (
+    "SELECT DISTINCT unnest([v.entry, " + _ASCII_LOWER_SQL.format(x="v.entry") + "]) AS event_type,"
+    f" coalesce(d.label, '{OTHER_LABEL}') AS label FROM ({VOCABULARY_LIST_SQL}) v"
+    f" LEFT JOIN ({LABEL_DICTIONARY_SQL}) d ON d.dict_file = 'event_map' AND d.key = "
+    + _ASCII_LOWER_SQL.format(x="v.entry")
+)

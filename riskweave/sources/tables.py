@@ -70,3 +70,44 @@ def flatten_history(history: DataFrame, spec: HistorySpec) -> DataFrame:
         F.col("seq").cast("int").alias("seq"),
         *[F.try_element_at("_event", F.lit(f)).alias(f) for f in EVENT_FIELDS],
     )
+
+
+# Reference SQL (DuckDB) over the input tables registered as views under their
+# table names. The test suite runs these to check the Spark jobs row for row.
+
+# One row per event of a history table with its 0-based list position; {table}, {key}, {events}.
+FLAT_EVENTS_SQL = (
+    "SELECT {key}, seq, "
+    + ", ".join(f"ev['{f}'] AS {f}" for f in EVENT_FIELDS)
+    + " FROM (SELECT {key}, CAST(generate_subscripts({events}, 1) - 1 AS INTEGER) AS seq,"
+    " unnest({events}) AS ev FROM {table})"
+)
+
+ID_HISTORY_SCAN_SQL = FLAT_EVENTS_SQL.format(table="id_histories", key="id", events="id_value")
+MOBILE_HISTORY_SCAN_SQL = FLAT_EVENTS_SQL.format(table="mobile_histories", key="mobile", events="mobile_value")
+
+# Valid events of a flat event query {flat}: first ten characters are digits.
+VALID_EVENTS_SQL = (
+    "SELECT *, CAST(substr(eventoccurtime, 1, 10) AS BIGINT) AS event_s FROM ({flat})"
+    " WHERE regexp_matches(eventoccurtime, '^[0-9]{{10}}')"
+)
+
+VALID_ID_EVENTS_SQL = VALID_EVENTS_SQL.format(flat=ID_HISTORY_SCAN_SQL)
+VALID_MOBILE_EVENTS_SQL = VALID_EVENTS_SQL.format(flat=MOBILE_HISTORY_SCAN_SQL)
+
+# Application time of a text column {x}: exact date (midnight) or date-time, else NULL.
+APPLY_TS_SQL = (
+    "(CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+    " THEN try_strptime({x} || ' 00:00:00', '%Y-%m-%d %H:%M:%S')"
+    " WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')"
+    " THEN try_strptime({x}, '%Y-%m-%d %H:%M:%S') END)"
+)
+
+APPLICATIONS_SCAN_SQL = "SELECT value, mobile, test_date AS apply_dt FROM loan_applications"
+
+# Contact numbers of a contact-list text column {x}: sorted distinct quoted all-digit items.
+CONTACTS_SQL = (
+    "list_sort(list_distinct(list_filter(list_transform("
+    "regexp_extract_all(coalesce({x}, ''), $$u?'[^']*'|u?\"[^\"]*\"$$), lambda s: regexp_extract(s, '^u?.(.*).$', 1)),"
+    " lambda s: regexp_full_match(s, '[0-9]+'))))"
+)
