@@ -16,6 +16,8 @@ check.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,32 +78,35 @@ def feature_tokens(lines: DataFrame) -> DataFrame:
 def token_counts(tokens: Column) -> Column:
     """Distinct tokens with their number of occurrences, as array<struct<token, tf>> sorted by token.
 
-    The array is sorted and each run of equal tokens becomes one entry, so the
-    cost is that of one sort per line.
+    The array is sorted once and each run of equal tokens becomes one entry.
+    Every lambda reads only its own arguments: the previous token and the next
+    run start are lined up beforehand with shifted slices and ``zip_with``, so
+    the cost is one sort and a few linear passes per line.
     """
     s = F.array_sort(tokens)
     n = F.size(s)
-    idx = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-    starts = F.filter(
-        idx,
-        lambda i: (i <= n) & ((i == 1) | (F.try_element_at(s, i) != F.try_element_at(s, i - 1))),
-    )
-    runs = F.transform(
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(s, 1, F.greatest(n - 1, F.lit(0))))
+    paired = F.zip_with(s, prev, lambda cur, before: F.struct(cur.alias("cur"), before.alias("prev")))
+    numbered = F.transform(paired, lambda x, i: F.struct(x["cur"].alias("cur"), x["prev"].alias("prev"), (i + 1).alias("pos")))
+    starts = F.filter(numbered, lambda x: x["prev"].isNull() | (x["cur"] != x["prev"]))
+    positions = F.transform(starts, lambda x: x["pos"])
+    following = F.concat(F.slice(positions, 2, F.greatest(F.size(positions) - 1, F.lit(0))), F.array(n + 1))
+    return F.zip_with(
         starts,
-        lambda st, k: F.struct(
-            F.try_element_at(s, st).alias("token"),
-            (F.coalesce(F.try_element_at(starts, k + 2), n + 1) - st).cast("bigint").alias("tf"),
-        ),
+        following,
+        lambda a, b: F.struct(a["cur"].alias("token"), (b - a["pos"]).cast("bigint").alias("tf")),
     )
-    return runs
+
+
+def with_token_counts(df: DataFrame, tokens: str = "tokens", out: str = "_counts") -> DataFrame:
+    """Add ``out``: the distinct tokens of array column ``tokens`` with their occurrences."""
+    return df.withColumn(out, token_counts(F.col(tokens)))
 
 
 def term_frequency(lines: DataFrame) -> DataFrame:
     """One row per (doc_id, distinct feature token) with its frequency tf."""
-    toks = feature_tokens(lines)
-    return toks.select("doc_id", F.explode(token_counts(F.col("tokens"))).alias("_t")).select(
-        "doc_id", "_t.token", "_t.tf"
-    )
+    toks = with_token_counts(feature_tokens(lines))
+    return toks.select("doc_id", F.explode("_counts").alias("_t")).select("doc_id", "_t.token", "_t.tf")
 
 
 def _norms(norm_lines: DataFrame) -> DataFrame:
@@ -178,9 +183,7 @@ def _label_tables(label_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return sized_broadcast(windows), sized_broadcast(events)
 
 
-def with_reason(rows: DataFrame, label_lines: DataFrame) -> DataFrame:
-    """Add the decoded ``reason`` of column ``token`` through broadcast joins to the label tables."""
-    windows, events = _label_tables(label_lines)
+def _decode_with(rows: DataFrame, windows: DataFrame, events: DataFrame) -> DataFrame:
     parts = F.split(F.col("token"), "_", -1)
     keyed = rows.withColumn("_w0", F.get(parts, 0)).withColumn("_w1", F.get(parts, 1))
     joined = keyed.join(windows, "_w0", "left").join(events, "_w1", "left")
@@ -190,22 +193,43 @@ def with_reason(rows: DataFrame, label_lines: DataFrame) -> DataFrame:
     return out.drop("_w0", "_w1", "_window_label", "_event_label")
 
 
+def with_reason(rows: DataFrame, label_lines: DataFrame) -> DataFrame:
+    """Add the decoded ``reason`` of column ``token`` through broadcast joins to the label tables."""
+    windows, events = _label_tables(label_lines)
+    return _decode_with(rows, windows, events)
+
+
 def decode_reasons(lines: DataFrame, label_lines: DataFrame) -> DataFrame:
     """One row per distinct feature token with its reason label (possibly empty)."""
     tokens = feature_tokens(lines).select(F.explode("tokens").alias("token")).distinct()
     return with_reason(tokens, label_lines).select("token", "reason")
 
 
-def _ranked_tokens(lines: DataFrame, norm_lines: DataFrame, label_lines: DataFrame, rank_by: str) -> DataFrame:
+@dataclass(frozen=True)
+class ReasonDictionaries:
+    """The dictionaries the reasons need, prepared once: norms, time-window labels and event labels."""
+
+    norms: DataFrame
+    windows: DataFrame
+    events: DataFrame
+
+
+def reason_dictionaries(norm_lines: DataFrame, label_lines: DataFrame) -> ReasonDictionaries:
+    """Load the norm, time-window and event-label dictionaries from their lines (size-checked broadcasts)."""
+    windows, events = _label_tables(label_lines)
+    return ReasonDictionaries(_norms(norm_lines), windows, events)
+
+
+def _ranked_tokens(lines: DataFrame, dicts: ReasonDictionaries, rank_by: str) -> DataFrame:
     """Per line, every distinct token with norm, weight and reason, sorted by rank, as one array.
 
     Lines without tokens keep a row with an empty array.
     """
-    toks = feature_tokens(lines).select(
-        "doc_id", F.explode_outer(token_counts(F.col("tokens"))).alias("_t")
+    toks = with_token_counts(feature_tokens(lines)).select(
+        "doc_id", F.explode_outer("_counts").alias("_t")
     ).select("doc_id", "_t.token", "_t.tf")
-    weighted = _weighted(toks, _norms(norm_lines))
-    decoded = with_reason(weighted, label_lines)
+    weighted = _weighted(toks, dicts.norms)
+    decoded = _decode_with(weighted, dicts.windows, dicts.events)
     key = F.col(rank_by)
     item = F.struct((-key).alias("_k"), F.col("token"), F.col("norm"), F.col("weight"), F.col("reason"))
     grouped = decoded.groupBy("doc_id").agg(
@@ -239,7 +263,7 @@ def first_occurrence(
     lines: DataFrame, norm_lines: DataFrame, label_lines: DataFrame, candidates: int = TOP_TOKENS
 ) -> DataFrame:
     """Per line: decoded labels of its top tokens in rank order, each label once at its first position."""
-    ranked = _ranked_tokens(lines, norm_lines, label_lines, "norm")
+    ranked = _ranked_tokens(lines, reason_dictionaries(norm_lines, label_lines), "norm")
     return ranked.select("doc_id", first_occurrence_labels(F.col("_ranked"), candidates).alias("reasons"))
 
 
@@ -252,7 +276,18 @@ def reason_slot_table(
     slots: int = REASON_SLOTS,
 ) -> DataFrame:
     """Per line: the joined reasons and the separate slots slot_1 .. slot_n."""
-    ranked = _ranked_tokens(lines, norm_lines, label_lines, rank_by)
+    return slots_from_dictionaries(lines, reason_dictionaries(norm_lines, label_lines), rank_by, candidates, slots)
+
+
+def slots_from_dictionaries(
+    lines: DataFrame,
+    dicts: ReasonDictionaries,
+    rank_by: str = "norm",
+    candidates: int = TOP_TOKENS,
+    slots: int = REASON_SLOTS,
+) -> DataFrame:
+    """Reason slots of ``lines`` with dictionaries prepared beforehand (for example once per stream)."""
+    ranked = _ranked_tokens(lines, dicts, rank_by)
     filled = ranked.select("doc_id", reason_slots(first_occurrence_labels(F.col("_ranked"), candidates), slots).alias("_s"))
     return filled.select(
         "doc_id",
