@@ -35,13 +35,19 @@ def identity_link_degrees(edges: DataFrame) -> DataFrame:
     return edges.groupBy("id").agg(F.count_distinct("mobile").cast("bigint").alias("n_mobiles"))
 
 
-def approx_phone_degrees(edges: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Per non-NULL edge phone: HyperLogLog estimate of its distinct identities, for hub screening."""
-    return (
-        edges.filter(F.col("mobile").isNotNull())
-        .groupBy("mobile")
-        .agg(F.approx_count_distinct("id", relative_sd).cast("double").alias("n_ids_est"))
-    )
+def approx_phone_degrees(edges: DataFrame, relative_sd: float = 0.01, edges_distinct: bool = True) -> DataFrame:
+    """Per non-NULL edge phone: the number of distinct identities linked to it, for hub screening.
+
+    The link edges are distinct (id, mobile) pairs by construction, and then a
+    plain count per phone is exact and cheaper than any sketch (both reduce
+    map-side). For an edge list that may repeat pairs, pass
+    ``edges_distinct=False`` to get a HyperLogLog estimate with relative
+    standard deviation ``relative_sd``; small degrees can then be off by one.
+    """
+    phones = edges.filter(F.col("mobile").isNotNull()).groupBy("mobile")
+    if edges_distinct:
+        return phones.agg(F.count(F.lit(1)).cast("double").alias("n_ids_est"))
+    return phones.agg(F.approx_count_distinct("id", relative_sd).cast("double").alias("n_ids_est"))
 
 
 def shared_phone_identities(edges: DataFrame, hub_degree: int = HUB_DEGREE) -> DataFrame:

@@ -91,11 +91,12 @@ def token_counts(tokens: Column) -> Column:
     starts = F.filter(numbered, lambda x: x["prev"].isNull() | (x["cur"] != x["prev"]))
     positions = F.transform(starts, lambda x: x["pos"])
     following = F.concat(F.slice(positions, 2, F.greatest(F.size(positions) - 1, F.lit(0))), F.array(n + 1))
-    return F.zip_with(
+    runs = F.zip_with(
         starts,
         following,
         lambda a, b: F.struct(a["cur"].alias("token"), (b - a["pos"]).cast("bigint").alias("tf")),
     )
+    return F.when(n > 0, runs).otherwise(F.array().cast("array<struct<token:string,tf:bigint>>"))
 
 
 def with_token_counts(df: DataFrame, tokens: str = "tokens", out: str = "_counts") -> DataFrame:
