@@ -18,6 +18,7 @@ from riskweave.sources.tables import (
     ID_HISTORY_SCAN_SQL,
     VALID_ID_EVENTS_SQL,
     VALID_MOBILE_EVENTS_SQL,
+    MOBILE_HISTORY_SCAN_SQL,
     HistorySpec,
     flatten_history,
 )
@@ -243,3 +244,13 @@ BURST_STATISTICS_SQL = (
     f" AS n_valid FROM ({ID_HISTORY_SCAN_SQL}) GROUP BY id) a ON k.id = a.id"
     f" LEFT JOIN (SELECT id, count(*) AS n_kept FROM ({BURST_DEDUP_IDS_SQL}) GROUP BY id) b ON k.id = b.id"
 )
+
+EVENT_REJECTS_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS source, {key} AS entity, eventoccurtime,"
+    " CASE WHEN eventoccurtime IS NULL THEN 'missing' ELSE 'unreadable' END AS reason"
+    f" FROM ({scan}) WHERE NOT coalesce(regexp_matches(eventoccurtime, '^[0-9]{{10}}'), false)"
+    for table, key, scan in (
+        ("id_histories", "id", ID_HISTORY_SCAN_SQL),
+        ("mobile_histories", "mobile", MOBILE_HISTORY_SCAN_SQL),
+    )
+)

@@ -172,3 +172,8 @@ SHARED_PHONE_IDENTITIES_SQL = (
     " LEFT JOIN (SELECT a.id, count(DISTINCT b.id) AS n FROM e a JOIN e b ON a.mobile = b.mobile AND a.id <> b.id"
     " GROUP BY a.id) x ON i.id = x.id"
 )
+
+APPROX_PHONE_DEGREES_SQL = (
+    f"SELECT mobile, CAST(count(DISTINCT id) AS DOUBLE) AS n_ids_est FROM ({LINK_EDGES_SQL})"
+    " WHERE mobile IS NOT NULL GROUP BY mobile"
+)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.text import contact_numbers, non_empty
 from riskweave.functions.times import SECONDS_PER_DAY, apply_seconds
 from riskweave.operators.events import valid_events
-from riskweave.sources.tables import APPLY_TS_SQL, CONTACTS_SQL, VALID_ID_EVENTS_SQL
+from riskweave.sources.tables import APPLY_TS_SQL, CONTACTS_SQL, VALID_ID_EVENTS_SQL, VALID_MOBILE_EVENTS_SQL
 
 DEFAULT_LINK_FIELD = "accountmobile"
 MAX_LINKS = 50
@@ -166,26 +166,48 @@ def history_subset(history: DataFrame, nodes: DataFrame, key: str) -> DataFrame:
     return history.join(wanted, key, "left_semi")
 
 
-# Reference SQL (DuckDB) for the link queries, identity side, link field accountmobile.
-_LINK_APPS_SQL = (
-    "SELECT id, apply_dt, CAST(epoch(" + APPLY_TS_SQL.format(x="apply_dt") + ") AS BIGINT) AS apply_s"
-    " FROM (SELECT DISTINCT value AS id, test_date AS apply_dt FROM loan_applications WHERE value IS NOT NULL)"
+# Reference SQL (DuckDB) for the link queries. The template takes the application
+# key column {app_key}, the history key {key}, the valid-event query {valid}, the
+# link field {field} and an extra event condition {window}.
+_APPLY_S_TEMPLATE = APPLY_TS_SQL.format(x="apply_dt").replace("{", "{{").replace("}", "}}")
+_LINK_APPS_TEMPLATE = (
+    "SELECT {key}, apply_dt, CAST(epoch(" + _APPLY_S_TEMPLATE + ") AS BIGINT) AS apply_s"
+    " FROM (SELECT DISTINCT {app_key} AS {key}, test_date AS apply_dt FROM loan_applications"
+    " WHERE {app_key} IS NOT NULL)"
 )
-_LINK_INC_SQL = (
-    "SELECT id, event_s, unnest(list_concat(" + CONTACTS_SQL.format(x="contact_mobile")
-    + ", CASE WHEN accountmobile <> '' THEN [accountmobile] ELSE [] END)) AS neighbour"
-    f" FROM ({VALID_ID_EVENTS_SQL})"
+_CONTACTS_TEMPLATE = CONTACTS_SQL.format(x="contact_mobile").replace("{", "{{").replace("}", "}}")
+_LINK_INC_TEMPLATE = (
+    "SELECT {key}, event_s, unnest(list_concat(" + _CONTACTS_TEMPLATE
+    + ", CASE WHEN {field} <> '' THEN [{field}] ELSE [] END)) AS neighbour FROM ({valid})"
 )
-
-LINK_COUNTS_SQL = (
-    f"SELECT a.id, a.apply_dt, i.neighbour, count(*) AS link_count FROM ({_LINK_APPS_SQL}) a"
-    f" JOIN ({_LINK_INC_SQL}) i ON a.id = i.id AND i.event_s <= a.apply_s GROUP BY a.id, a.apply_dt, i.neighbour"
+_LINK_COUNTS_TEMPLATE = (
+    "SELECT a.{key}, a.apply_dt, i.neighbour, count(*) AS link_count FROM (" + _LINK_APPS_TEMPLATE + ") a"
+    " JOIN (" + _LINK_INC_TEMPLATE + ") i ON a.{key} = i.{key} AND i.event_s <= a.apply_s {window}"
+    " GROUP BY a.{key}, a.apply_dt, i.neighbour"
+)
+_TOP_LINKS_TEMPLATE = (
+    "SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY {key}, apply_dt"
+    " ORDER BY link_count DESC, neighbour) AS INTEGER) AS link_rank FROM (" + _LINK_COUNTS_TEMPLATE + "))"
+    " WHERE link_rank <= 50"
+)
+# Ranked links with one NULL row for an application without any.
+_TOP_LINKS_KEEP_EMPTY_TEMPLATE = (
+    "SELECT a.{key}, a.apply_dt, t.neighbour, t.link_count, t.link_rank FROM (" + _LINK_APPS_TEMPLATE + ") a"
+    " LEFT JOIN (" + _TOP_LINKS_TEMPLATE + ") t ON a.{key} = t.{key} AND a.apply_dt = t.apply_dt"
 )
 
-TOP_LINKS_SQL = (
-    "SELECT * FROM (SELECT *, CAST(row_number() OVER (PARTITION BY id, apply_dt"
-    f" ORDER BY link_count DESC, neighbour) AS INTEGER) AS link_rank FROM ({LINK_COUNTS_SQL})) WHERE link_rank <= 50"
+_ID_SIDE = dict(app_key="value", key="id", valid=VALID_ID_EVENTS_SQL)
+
+LINK_COUNTS_SQL = _LINK_COUNTS_TEMPLATE.format(field="accountmobile", window="", **_ID_SIDE)
+TOP_LINKS_SQL = _TOP_LINKS_TEMPLATE.format(field="accountmobile", window="", **_ID_SIDE)
+ENTITY_LINKS_LOOKBACK_SQL = _TOP_LINKS_KEEP_EMPTY_TEMPLATE.format(
+    field="accountmobile", window="AND a.apply_s - i.event_s < 62294400", **_ID_SIDE
+)
+ENTITY_LINKS_BY_DEVICE_SQL = _TOP_LINKS_KEEP_EMPTY_TEMPLATE.format(field="deviceid", window="", **_ID_SIDE)
+MOBILE_ID_LINKS_SQL = _TOP_LINKS_KEEP_EMPTY_TEMPLATE.format(
+    app_key="mobile", key="mobile", valid=VALID_MOBILE_EVENTS_SQL, field="idnumber", window=""
 )
+_LINK_APPS_SQL = _LINK_APPS_TEMPLATE.format(**_ID_SIDE)
 
 ENTITY_LINKS_SQL = (
     "SELECT a.id, a.apply_dt, CASE WHEN count(t.neighbour) > 0"

@@ -155,3 +155,16 @@ EVENT_LABELS_SQL = (
     f" LEFT JOIN ({LABEL_DICTIONARY_SQL}) d ON d.dict_file = 'event_map' AND d.key = "
     + _ASCII_LOWER_SQL.format(x="v.entry")
 )
+
+DICTIONARY_REJECTS_SQL = (
+    "WITH l AS (SELECT 'norm' AS dict_file, line_no, line, f, CASE WHEN len(f) <> 2 THEN 'fields'"
+    " WHEN (" + _NUMBER_SQL.replace("v", "f[2]") + ") IS NULL THEN 'number' END AS bad"
+    f" FROM (SELECT line_no, line, str_split({_STRIP_SQL}, ',') AS f FROM norm_lines)"
+    " UNION ALL SELECT dict_file, line_no, line, f, CASE WHEN len(f) <> 2 THEN 'fields' END AS bad"
+    f" FROM (SELECT dict_file, line_no, line, str_split({_STRIP_SQL}, ',') AS f FROM label_lines"
+    " WHERE dict_file IN ('timewindow', 'event_map', 'partner_map'))),"
+    " last AS (SELECT dict_file, f[1] AS k, max(line_no) AS last_no FROM l WHERE bad IS NULL GROUP BY dict_file, f[1])"
+    " SELECT l.dict_file, l.line_no, l.line, coalesce(l.bad, 'superseded') AS reason FROM l"
+    " LEFT JOIN last ON l.bad IS NULL AND l.dict_file = last.dict_file AND l.f[1] = last.k"
+    " WHERE l.bad IS NOT NULL OR l.line_no < last.last_no"
+)
