@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from riskweave.functions.times import apply_seconds
@@ -13,7 +12,7 @@ from riskweave.operators.events import consolidate_history, kept_history_events
 from riskweave.operators.signatures import signatures
 from riskweave.plans import jobs
 from riskweave.plans.extraction import StageNames, offline_batch
-from riskweave.sinks.tables import overwrite_table
+from riskweave.sinks.tables import SelfOverwriteError, overwrite_table
 from riskweave.sources.tables import ID_HISTORY, MOBILE_HISTORY
 
 from .conftest import data_root
@@ -84,7 +83,7 @@ def test_signature_table_overwrite_is_repeatable_and_refuses_self_overwrite(spar
     second = sorted(overwrite_table(source, "signature_table_test").collect(), key=str)
     assert first == second and len(first) == tables.loan_applications.count()
     assert [f.dataType.simpleString() for f in spark.table("signature_table_test").schema] == ["string", "string"]
-    with pytest.raises(AnalysisException):
+    with pytest.raises(SelfOverwriteError):
         overwrite_table(spark.table("signature_table_test"), "signature_table_test")
     assert sorted(spark.table("signature_table_test").collect(), key=str) == first
 
