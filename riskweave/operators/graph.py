@@ -119,12 +119,27 @@ def _small_star(e: DataFrame) -> DataFrame:
     return to_root.unionByName(self_to_root).distinct()
 
 
+def _is_star_forest(e: DataFrame) -> bool:
+    """True when every edge (u, v), v < u, joins a node to its only parent and no parent has a parent.
+
+    That is the fixed point of the two steps: each component is a star around
+    its smallest node. One aggregation over the nodes decides it.
+    """
+    child = e.select(F.col("u").alias("node"), F.lit(1).alias("as_child"), F.lit(0).alias("as_parent"))
+    parent = e.select(F.col("v").alias("node"), F.lit(0).alias("as_child"), F.lit(1).alias("as_parent"))
+    per_node = child.unionByName(parent).groupBy("node").agg(
+        F.sum("as_child").alias("parents"), F.max("as_parent").alias("is_parent")
+    )
+    bad = per_node.filter((F.col("parents") > 1) | ((F.col("parents") >= 1) & (F.col("is_parent") == 1)))
+    return bad.limit(1).count() == 0
+
+
 def connected_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
     """Label every node of the link graph with the smallest identity in its component.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014),
-    "Connected Components in MapReduce and Beyond", until the edge set stops
-    changing; every component is then a star around its smallest node. Identity
+    "Connected Components in MapReduce and Beyond", until every component is a
+    star around its smallest node, the fixed point of both steps. Identity
     nodes are written with a prefix that sorts before phone nodes, so the
     smallest node of a component is always an identity. Each round is
     checkpointed to the shared checkpoint folder to keep lineage short.
@@ -136,10 +151,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUND
     )
     e = cut_lineage(e)
     for _ in range(max_rounds):
-        nxt = cut_lineage(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
+        e = cut_lineage(_small_star(_large_star(e)))
+        if _is_star_forest(e):
             break
     else:
         raise RuntimeError("connected components did not converge")
