@@ -14,6 +14,12 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 # A quoted item of a contact list: single or double quotes, optional u prefix.
 _QUOTED_ITEM = r"""u?'[^']*'|u?"[^"]*\""""
 
+# A readable contact list: brackets around quoted items or bare integers, commas between.
+_LIST_ITEM = r"""(?:u?'[^']*'|u?"[^"]*"|[+-]?[0-9]+)"""
+CONTACT_LIST_PATTERN = (
+    r"^\s*\[\s*(?:" + _LIST_ITEM + r"(?:\s*,\s*" + _LIST_ITEM + r")*\s*,?)?\s*\]\s*\z"
+)
+
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _SPECIAL_FLOAT = r"^[+-]?(inf|infinity|nan)\z"
 
@@ -56,10 +62,11 @@ def contact_numbers(text: Column) -> Column:
     The text looks like a Python list literal, e.g. ``['10123456789', u'']``. It is
     never evaluated: quoted items are scanned left to right, and an item counts
     only if it is one or more ASCII digits. Unquoted numbers, items with spaces,
-    ``+``, dashes or full-width digits, and empty items are ignored. NULL text
-    gives an empty array.
+    ``+``, dashes or full-width digits, and empty items are ignored. NULL text,
+    or text that is not such a list, gives an empty array.
     """
-    items = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_QUOTED_ITEM), 0)
+    readable = F.when(F.coalesce(text.rlike(CONTACT_LIST_PATTERN), F.lit(False)), text).otherwise(F.lit(""))
+    items = F.regexp_extract_all(readable, F.lit(_QUOTED_ITEM), 0)
     bodies = F.transform(items, lambda x: F.regexp_extract(x, r"^u?.(.*).\z", 1))
     digits = F.filter(bodies, lambda x: x.rlike(r"^[0-9]+\z"))
     return F.array_sort(F.array_distinct(digits))

@@ -25,8 +25,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     On a cluster the folder must be set by whoever starts the session, since it
     has to be shared storage every executor can reach. Only a local session that
-    has none gets a fresh temporary folder, which is then recorded in the
-    session so that later calls reuse it.
+    has none gets a fresh temporary folder, set as the context's checkpoint
+    folder so that later calls reuse it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -36,10 +36,12 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage before running jobs"
         )
+    existing = spark.sparkContext.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
     root = tempfile.mkdtemp(prefix="riskweave-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

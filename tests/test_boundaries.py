@@ -144,3 +144,45 @@ def test_neighbour_lists(spark):
     assert by_phone == {"111": ["null", "sA"], "222": ["null"]}
     by_id = {r.id: r.mobs_hash for r in mobiles_by_id(edges, mob_hash).collect()}
     assert by_id == {"A": ["s1"], "B": ["s1"], "C": []}
+
+
+def test_contact_lists_are_scanned_never_evaluated(spark):
+    from riskweave.functions.text import contact_numbers
+
+    # Made-up contact texts: a readable list, broken or non-list text, and edge items.
+    rows = [
+        ("['12', u'34', 5, '', 'a', \"56\", '12', '+86 1', '1-2', '１２']", ["12", "34", "56"]),
+        ("['12'", []),
+        ("n/a", []),
+        (None, []),
+        (" [ ] ", []),
+        ("['1',]", ["1"]),
+        ("[None]", []),
+        ("__import__('os')", []),
+    ]
+    df = spark.createDataFrame([(t,) for t, _ in rows], "c string")
+    got = [r.x for r in df.select(contact_numbers(F.col("c")).alias("x")).collect()]
+    assert got == [e for _, e in rows]
+
+
+def test_packed_links_unpack_to_the_edges(spark):
+    from riskweave.operators.links import unpack_links
+    from riskweave.plans import jobs
+
+    from .conftest import data_root
+
+    t = jobs.Tables(spark, f"{data_root()}/sf0.01")
+    apps = t.loan_applications
+    packed = pack_links(apps, top_links(apps, t.id_events(), "value", "id"), "value", "id")
+    unpacked = {(r.id, r.mobile) for r in unpack_links(packed).collect()}
+    edges = {(r.id, r.mobile) for r in link_edges(apps, t.id_events()).collect()}
+    assert unpacked == edges
+
+
+def test_integer_text(spark):
+    from riskweave.functions.text import is_integer_text
+
+    rows = ["12", " -3 ", "+0", "1.0", "", "a1", None, "１２"]
+    df = spark.createDataFrame([(r,) for r in rows], "t string")
+    got = [r[0] for r in df.select(is_integer_text(F.col("t"))).collect()]
+    assert got == [True, True, True, False, False, False, False, False]
