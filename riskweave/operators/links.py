@@ -209,12 +209,16 @@ def top_links(
     apps = link_applications(applications, key_column, key)
     times = _application_times(apps, key)
     inc = link_increments(events, key, link_field)
-    if lookback_seconds is not None or hot_key_applications is None:
-        ranked = _rank(_direct_counts(times, inc, key, lookback_seconds), [key, "apply_s"], max_links)
-    else:
+    hot = None
+    if lookback_seconds is None and hot_key_applications is not None:
         hot = times.groupBy(key).agg(F.count(F.lit(1)).alias("_q")).filter(
             F.col("_q") >= hot_key_applications
         ).select(key)
+        if hot.limit(1).count() == 0:
+            hot = None
+    if hot is None:
+        ranked = _rank(_direct_counts(times, inc, key, lookback_seconds), [key, "apply_s"], max_links)
+    else:
         cold_ranked = _rank(
             _direct_counts(times.join(hot, key, "left_anti"), inc.join(hot, key, "left_anti"), key, None),
             [key, "apply_s"],

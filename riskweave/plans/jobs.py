@@ -34,6 +34,9 @@ ID_HISTORY_CONSOLIDATED = "id_history_consolidated"
 MOBILE_HISTORY_CONSOLIDATED = "mobile_history_consolidated"
 SIGNATURE_TABLE = "signature_table"
 
+# Input tables a data folder holds.
+INPUT_TABLES = ("loan_applications", "id_histories", "mobile_histories", "reason_lines", "norm_lines", "label_lines")
+
 
 class Tables:
     """Lazy access to the input tables of one data folder, in a UTC session."""
@@ -44,6 +47,8 @@ class Tables:
         self.data_dir = data_dir
 
     def __getattr__(self, name: str) -> DataFrame:
+        if name not in INPUT_TABLES:
+            raise AttributeError(name)
         return read_table(self.spark, self.data_dir, name)
 
     def id_events(self) -> DataFrame:
