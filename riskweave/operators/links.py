@@ -102,7 +102,9 @@ def rank_links(counts: DataFrame, key: str, max_links: int = MAX_LINKS) -> DataF
 
 
 # Keys with at least this many distinct application times take the levelled top-k.
-HOT_KEY_APPLICATIONS = 16
+# The direct join costs applications x increments of a key; the levelled path
+# costs a few dozen passes over them, so it pays off from a few dozen applications.
+HOT_KEY_APPLICATIONS = 64
 
 # Nested time buckets of the levelled top-k, coarse to fine, in seconds. Each is
 # a power of two so that every bucket lies inside one bucket of the level above.
