@@ -98,3 +98,70 @@ def test_headline_plans_have_no_python_or_cartesian_nodes(spark, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for node in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, f"{name} plan has {node}"
+
+
+HOUR = 3600
+LOOKBACK = 72 * HOUR  # a short look-back puts many events right at the window and island edges
+FIELD_VALUES = st.sampled_from(["", "a", "b", "c", None])
+
+
+@st.composite
+def histories(draw):
+    keys = ["k1", "k2"]
+    events = []
+    for i in range(draw(st.integers(0, 25))):
+        events.append(
+            {
+                "id": draw(st.sampled_from(keys)),
+                "hour": draw(st.integers(0, 24 * 12)),
+                "mob": draw(FIELD_VALUES),
+                "dev": draw(FIELD_VALUES),
+                "i": i,
+            }
+        )
+    apps = draw(st.lists(st.tuples(st.sampled_from(keys + ["k3"]), st.integers(0, 24 * 14)), min_size=1, max_size=6))
+    return events, apps
+
+
+def _brute_force(events, apps):
+    out = {}
+    for key, hour in apps:
+        a = 1704067200 + hour * HOUR
+        inside = [e for e in events if e["id"] == key and 0 < a - (1704067200 + e["hour"] * HOUR) < LOOKBACK]
+        if not inside:
+            out[(key, hour)] = None
+            continue
+        mob = len({e["mob"] for e in inside if e["mob"]})
+        dev = len({e["dev"] for e in inside if e["dev"]})
+        out[(key, hour)] = (min(mob, 9), min(dev, 9))
+    return out
+
+
+@settings(max_examples=20, deadline=None)
+@given(histories())
+def test_signature_sweep_matches_brute_force(spark, case):
+    from datetime import datetime, timezone
+
+    events, apps = case
+    # Every event has its own event type, so no burst removal applies and the sweep is checked alone.
+    rows = [
+        (e["id"], 1704067200 + e["hour"] * HOUR, str(1704067200 + e["hour"] * HOUR), f"t{e['i']}", e["mob"], e["dev"])
+        for e in events
+    ]
+    kept = spark.createDataFrame(
+        rows, "id string, event_s bigint, eventoccurtime string, eventtype string, accountmobile string, deviceid string"
+    ).select(
+        "id", "event_s", "eventoccurtime", F.lit(None).cast("string").alias("partnercode"), "eventtype",
+        "accountmobile", F.lit(None).cast("string").alias("idnumber"), "deviceid",
+        F.lit(None).cast("string").alias("accountemail"), F.lit(None).cast("string").alias("qqnumber"),
+    )
+    app_rows = [
+        (k, "m", datetime.fromtimestamp(1704067200 + h * HOUR, timezone.utc).strftime("%Y-%m-%d %H:%M:%S"))
+        for k, h in apps
+    ]
+    app_df = spark.createDataFrame(app_rows, "value string, mobile string, test_date string")
+    got = {}
+    for r in signatures(app_df, kept, "value", "id", lookback_seconds=LOOKBACK).collect():
+        hour = int((r.apply_ts.replace(tzinfo=timezone.utc).timestamp() - 1704067200) // HOUR)
+        got[(r.id, hour)] = None if r.signature == "null" else (r.n_mobile, r.n_device)
+    assert got == _brute_force(events, apps)
