@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from riskweave.functions.text import contact_numbers as contact_numbers_col
 from riskweave.functions.times import seconds_to_text
 from riskweave.operators import applications as app_ops
+from riskweave.operators import changes as change_ops
 from riskweave.operators import events as event_ops
 from riskweave.operators import graph as graph_ops
 from riskweave.operators import links as link_ops
@@ -214,6 +215,13 @@ def mobile_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     return signature_ops.signatures(t.loan_applications, kept, "mobile", "mobile")
 
 
+def signature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive applications of an identity whose signature counts changed, and which fields changed."""
+    t = Tables(spark, data_dir)
+    kept = event_ops.kept_history_events(t.id_histories, ID_HISTORY)
+    return change_ops.signature_changes(signature_ops.signatures(t.loan_applications, kept, "value", "id"))
+
+
 def approx_entity_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncapped distinct counts behind each identity signature (computed exactly)."""
     t = Tables(spark, data_dir)
