@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import non_empty
@@ -49,6 +49,26 @@ def declared_phone_sharing(applications: DataFrame) -> DataFrame:
     )
 
 
+def declared_phone_growth(applications: DataFrame) -> DataFrame:
+    """Per declared phone and month: applicants declaring it for the first time, and the running total.
+
+    A phone typed into applications by more and more new applicants month after
+    month is an agent or shared phone in the making. An applicant counts in the
+    month of its first readable application declaring the phone (exact text).
+    Both aggregations combine map-side, so a phone on many applications is not
+    gathered in one task before reduction.
+    """
+    declared = applications.filter(non_empty(F.col("mobile")) & F.col("value").isNotNull())
+    first = declared.groupBy("mobile", "value").agg(F.min(apply_timestamp(F.col("test_date"))).alias("_first"))
+    monthly = (
+        first.filter(F.col("_first").isNotNull())
+        .groupBy("mobile", F.date_format("_first", "yyyy-MM").alias("month"))
+        .agg(F.count(F.lit(1)).cast("bigint").alias("new_applicants"))
+    )
+    running = Window.partitionBy("mobile").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return monthly.withColumn("total_applicants", F.sum("new_applicants").over(running).cast("bigint"))
+
+
 # Reference SQL (DuckDB).
 NORMALIZE_APPLY_TIME_SQL = (
     "SELECT value, test_date, apply_ts, strftime(apply_ts, '%Y-%m-%d %H:%M:%S') AS apply_text"
@@ -71,3 +91,11 @@ DECLARED_PHONE_SHARING_SQL = (
     " count(DISTINCT (coalesce(value, chr(0)) || chr(1) || coalesce(test_date, chr(0)))) AS n_applications"
     " FROM loan_applications WHERE mobile <> '' GROUP BY mobile"
 )
+
+DECLARED_PHONE_GROWTH_SQL = (
+    "SELECT mobile, month, new_applicants, CAST(sum(new_applicants) OVER (PARTITION BY mobile ORDER BY month"
+    " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS total_applicants FROM ("
+    " SELECT mobile, strftime(first_ts, '%Y-%m') AS month, count(*) AS new_applicants FROM ("
+    " SELECT mobile, value, min(" + APPLY_TS_SQL.format(x="test_date") + ") AS first_ts FROM loan_applications"
+    " WHERE mobile <> '' AND value IS NOT NULL GROUP BY mobile, value) WHERE first_ts IS NOT NULL GROUP BY 1, 2)"
+)

@@ -151,6 +151,11 @@ def declared_phone_sharing(spark: SparkSession, data_dir: str) -> DataFrame:
     return app_ops.declared_phone_sharing(Tables(spark, data_dir).loan_applications)
 
 
+def declared_phone_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per declared phone and month: new applicants declaring it and the running total."""
+    return app_ops.declared_phone_growth(Tables(spark, data_dir).loan_applications)
+
+
 # Bursts and histories
 
 
