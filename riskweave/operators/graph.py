@@ -134,37 +134,38 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
-    """Label every node of the link graph with the smallest identity in its component.
+def smallest_in_component(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
+    """Map every node of the undirected ``edges`` (u, v) to the smallest node it is connected to.
 
     Alternates the large-star and small-star steps of Kiveris et al. (2014),
     "Connected Components in MapReduce and Beyond", until every component is a
-    star around its smallest node, the fixed point of both steps. Identity
-    nodes are written with a prefix that sorts before phone nodes, so the
-    smallest node of a component is always an identity. Each round is
+    star around its smallest node, the fixed point of both steps. Each round is
     checkpointed to the shared checkpoint folder to keep lineage short.
-    Output: node_kind ('id' or 'mobile'), node, component.
+    Output: node, root; the smallest nodes themselves have no row.
     """
-    pe = _phone_edges(edges)
-    e = pe.select(
-        F.concat(F.lit("i:"), F.col("id")).alias("u"), F.concat(F.lit("m:"), F.col("mobile")).alias("v")
-    )
-    e = cut_lineage(e)
+    e = edges.select("u", "v")
     for _ in range(max_rounds):
         e = cut_lineage(_small_star(_large_star(e)))
         if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    parent = e.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("root"))
-    nodes = (
-        edges.select(F.concat(F.lit("i:"), F.col("id")).alias("node"))
-        .unionByName(pe.select(F.concat(F.lit("m:"), F.col("mobile")).alias("node")))
-        .distinct()
-    )
-    labelled = nodes.join(parent, "node", "left").select(
-        "node", F.coalesce("root", "node").alias("root")
+            return e.select(F.greatest("u", "v").alias("node"), F.least("u", "v").alias("root"))
+    raise RuntimeError("connected components did not converge")
+
+
+def connected_components(edges: DataFrame, max_rounds: int = MAX_COMPONENT_ROUNDS) -> DataFrame:
+    """Label every node of the link graph with the smallest identity in its component.
+
+    Identity nodes are written with a prefix that sorts before phone nodes, so
+    the smallest node of a component is always an identity. The edges are
+    computed once, for both the components and the list of nodes.
+    Output: node_kind ('id' or 'mobile'), node, component.
+    """
+    all_edges = cut_lineage(
+        edges.select(F.concat(F.lit("i:"), F.col("id")).alias("u"), F.concat(F.lit("m:"), F.col("mobile")).alias("v"))
     )
+    parent = smallest_in_component(all_edges.dropna().distinct(), max_rounds)
+    phones = all_edges.dropna().select(F.col("v").alias("node"))
+    nodes = all_edges.select(F.col("u").alias("node")).unionByName(phones).distinct()
+    labelled = nodes.join(parent, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
     return labelled.select(
         F.when(F.col("node").startswith("i:"), F.lit("id")).otherwise(F.lit("mobile")).alias("node_kind"),
         F.substring("node", 3, 1 << 30).alias("node"),
