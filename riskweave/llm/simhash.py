@@ -79,6 +79,11 @@ def _block_keys(value: Column, max_distance: int) -> Column:
     return F.array(*keys)
 
 
+def _near(a: np.ndarray, b: np.ndarray | np.int64, max_distance: int) -> np.ndarray:
+    """Whether 64-bit values differ in at most ``max_distance`` bits; counted unsigned, since signed counts drop the sign."""
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
+
+
 def _links_within(values: np.ndarray, max_distance: int) -> list[tuple[int, int]]:
     """Links that connect ``values`` just as all pairs within the distance do: one per value reached.
 
@@ -89,7 +94,7 @@ def _links_within(values: np.ndarray, max_distance: int) -> list[tuple[int, int]
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             value = reached.pop()
-            near = np.bitwise_count(left ^ value) <= max_distance
+            near = _near(left, value, max_distance)
             if near.any():
                 links += [(int(value), int(other)) for other in left[near]]
                 reached += list(left[near])
@@ -131,7 +136,7 @@ def _links_by_cell(cells: np.ndarray, values: np.ndarray, max_distance: int) ->
     starts = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]]) if len(cells) else np.array([], np.int64)
     sizes = np.diff(np.r_[starts, len(cells)])
     pairs = starts[sizes == 2]
-    near = pairs[np.bitwise_count(values[pairs] ^ values[pairs + 1]) <= max_distance]
+    near = pairs[_near(values[pairs], values[pairs + 1], max_distance)]
     links += zip(values[near].tolist(), values[near + 1].tolist())
     for start, size in zip(starts[sizes > 2].tolist(), sizes[sizes > 2].tolist()):
         links += _links_within(np.unique(values[start : start + size]), max_distance)

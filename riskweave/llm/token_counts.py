@@ -22,15 +22,22 @@ from riskweave.llm.word_ids import WordEncoder, shared_encoder, split_words
 # Words in the broadcast table, and words that the sketch follows to find them.
 FREQUENT_WORDS = 10_000
 TRACKED_WORDS = 50_000
+_SKETCH_GROUPS = 64
 
 _SCHEMA = "n_bytes bigint, n_tokens bigint"
 
 
 def frequent_words(docs: DataFrame, column: str = "text", size: int = FREQUENT_WORDS) -> list[str]:
     """The ``size`` most frequent space-separated words of all texts, as far as the sketch can tell them apart."""
+    tracked = max(size, TRACKED_WORDS)
     words = docs.select(F.explode(F.split(F.col(f"`{column}`").cast("string"), "[ \n]")).alias("word"))
-    top = words.agg(F.expr(f"approx_top_k(word, {size}, {max(size, TRACKED_WORDS)})").alias("top")).first()["top"]
-    return [row["item"] for row in top or [] if row["item"]]
+    # Merging in two steps keeps the last one at a fixed number of sketches.
+    by_group = words.groupBy(F.pmod(F.spark_partition_id(), F.lit(_SKETCH_GROUPS)).alias("part")).agg(
+        F.expr(f"approx_top_k_accumulate(word, {tracked})").alias("sketch")
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {size})")
+    found = by_group.groupBy(F.lit("all")).agg(top.alias("top")).first()  # grouped, since no sketch cannot be combined
+    return [row["item"] for row in found["top"] if row["item"]] if found else []
 
 
 class _CountedWords(dict):
