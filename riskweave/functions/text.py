@@ -14,11 +14,9 @@ _LOWER = "abcdefghijklmnopqrstuvwxyz"
 # A quoted item of a contact list: single or double quotes, optional u prefix.
 _QUOTED_ITEM = r"""u?'[^']*'|u?"[^"]*\""""
 
-# A readable contact list: brackets around quoted items or bare integers, commas between.
-_LIST_ITEM = r"""(?:u?'[^']*'|u?"[^"]*"|[+-]?[0-9]+)"""
-CONTACT_LIST_PATTERN = (
-    r"^\s*\[\s*(?:" + _LIST_ITEM + r"(?:\s*,\s*" + _LIST_ITEM + r")*\s*,?)?\s*\]\s*\z"
-)
+# A readable contact list is a Python list or tuple: only its outer brackets are checked, at its two ends.
+_LIST_OPENS, _LIST_CLOSES = r"\A\s*\[", r"\]\s*\z"
+_TUPLE_OPENS, _TUPLE_CLOSES = r"\A\s*\(", r"\)\s*\z"
 
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _SPECIAL_FLOAT = r"^[+-]?(inf|infinity|nan)\z"
@@ -63,9 +61,12 @@ def contact_numbers(text: Column) -> Column:
     never evaluated: quoted items are scanned left to right, and an item counts
     only if it is one or more ASCII digits. Unquoted numbers, items with spaces,
     ``+``, dashes or full-width digits, and empty items are ignored. NULL text,
-    or text that is not such a list, gives an empty array.
+    or text without a list's or tuple's outer brackets, gives an empty array. A
+    list may be of any length, and one odd item does not hide the others.
     """
-    readable = F.when(F.coalesce(text.rlike(CONTACT_LIST_PATTERN), F.lit(False)), text).otherwise(F.lit(""))
+    is_list = text.rlike(_LIST_OPENS) & text.rlike(_LIST_CLOSES)
+    is_tuple = text.rlike(_TUPLE_OPENS) & text.rlike(_TUPLE_CLOSES)
+    readable = F.when(F.coalesce(is_list | is_tuple, F.lit(False)), text).otherwise(F.lit(""))
     items = F.regexp_extract_all(readable, F.lit(_QUOTED_ITEM), 0)
     bodies = F.transform(items, lambda x: F.regexp_extract(x, r"^u?.(.*).\z", 1))
     digits = F.filter(bodies, lambda x: x.rlike(r"^[0-9]+\z"))

@@ -237,7 +237,7 @@ def top_links(
 def pack_links(applications: DataFrame, ranked: DataFrame, key_column: str, key: str) -> DataFrame:
     """Links packed as ``key:n1;key:n2`` in rank order, ``key:`` when none, with their number."""
     apps = link_applications(applications, key_column, key).select(key, "apply_dt")
-    lists = ranked.groupBy(key, "apply_dt").agg(
+    lists = ranked.filter(F.col("link_rank").isNotNull()).groupBy(key, "apply_dt").agg(
         F.sort_array(F.collect_list(F.struct("link_rank", "neighbour"))).alias("_l")
     )
     joined = apps.join(lists, [key, "apply_dt"], "left")
@@ -263,13 +263,28 @@ def unpack_links(packed: DataFrame, column: str = "links") -> DataFrame:
     )
 
 
+def unpack_ranked_links(packed: DataFrame) -> DataFrame:
+    """Packed links (id, apply_dt, links) as one row per linked neighbour with its rank.
+
+    An application without links gives one row with a NULL neighbour and rank.
+    """
+    items = packed.select("id", "apply_dt", F.posexplode(F.split("links", ";")).alias("_at", "_item"))
+    neighbour = F.nullif(F.get(F.split("_item", ":", 2), 1), F.lit(""))
+    rank = F.when(neighbour.isNotNull(), F.col("_at") + 1).cast("int")
+    return items.select("id", "apply_dt", neighbour.alias("neighbour"), rank.alias("link_rank"))
+
+
 def link_edges(applications: DataFrame, events: DataFrame, max_links: int = MAX_LINKS) -> DataFrame:
     """Distinct identity-phone edges from every application's top links; (id, NULL) for none.
 
     The cut at ``max_links`` is per application, so an identity that applies more
     than once can have more edges.
     """
-    ranked = top_links(applications, events, "value", "id", max_links=max_links, keep_empty=True)
+    return edges_of(top_links(applications, events, "value", "id", max_links=max_links, keep_empty=True))
+
+
+def edges_of(ranked: DataFrame) -> DataFrame:
+    """Distinct identity-phone edges of ranked links that keep applications without any."""
     return ranked.select("id", F.col("neighbour").alias("mobile")).distinct()
 
 

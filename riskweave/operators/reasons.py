@@ -221,36 +221,34 @@ def reason_dictionaries(norm_lines: DataFrame, label_lines: DataFrame) -> Reason
     return ReasonDictionaries(_norms(norm_lines), windows, events)
 
 
-def _ranked_tokens(lines: DataFrame, dicts: ReasonDictionaries, rank_by: str) -> DataFrame:
-    """Per line, every distinct token with norm, weight and reason, sorted by rank, as one array.
+def _leading_tokens(weighted: DataFrame, rank_by: str, candidates: int) -> DataFrame:
+    """The ``candidates`` first tokens of each line by ``rank_by`` descending, then token, with their rank."""
+    w = Window.partitionBy("doc_id").orderBy(F.col(rank_by).desc(), F.col("token").asc())
+    return weighted.withColumn("token_rank", F.row_number().over(w).cast("int")).filter(F.col("token_rank") <= candidates)
+
 
-    Lines without tokens keep a row with an empty array.
+def _ranked_reasons(lines: DataFrame, dicts: ReasonDictionaries, rank_by: str, candidates: int) -> DataFrame:
+    """Per line, the reasons of its leading tokens in rank order, as one array.
+
+    Only the leading tokens are decoded, and grouping them keeps the
+    partitioning of the ranking. Lines without tokens keep a row with an empty
+    array.
     """
     toks = with_token_counts(feature_tokens(lines)).select(
         "doc_id", F.explode_outer("_counts").alias("_t")
     ).select("doc_id", "_t.token", "_t.tf")
-    weighted = _weighted(toks, dicts.norms)
-    decoded = _decode_with(weighted, dicts.windows, dicts.events)
-    key = F.col(rank_by)
-    item = F.struct((-key).alias("_k"), F.col("token"), F.col("norm"), F.col("weight"), F.col("reason"))
-    grouped = decoded.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.when(F.col("token").isNotNull(), item))).alias("_ranked")
-    )
-    return grouped
+    leading = _leading_tokens(_weighted(toks, dicts.norms), rank_by, candidates)
+    decoded = _decode_with(leading, dicts.windows, dicts.events)
+    item = F.when(F.col("token").isNotNull(), F.struct("token_rank", "reason"))
+    grouped = decoded.groupBy("doc_id").agg(F.sort_array(F.collect_list(item)).alias("_ranked"))
+    return grouped.select("doc_id", F.col("_ranked.reason").alias("_reasons"))
 
 
 def top_tokens(lines: DataFrame, norm_lines: DataFrame, rank_by: str = "norm", candidates: int = TOP_TOKENS) -> DataFrame:
     """Per line, the ``candidates`` tokens with the highest norm (ties by token), with their rank."""
     toks = term_frequency(lines)
     weighted = _weighted(toks, _norms(norm_lines))
-    w = Window.partitionBy("doc_id").orderBy(F.col(rank_by).desc(), F.col("token").asc())
-    ranked = weighted.withColumn("token_rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("token_rank") <= candidates).select("doc_id", "token", "norm", "token_rank")
-
-
-def first_occurrence_labels(ranked: Column, candidates: int = TOP_TOKENS) -> Column:
-    """Labels of the first ``candidates`` ranked tokens, repeats removed keeping the first position."""
-    return F.array_distinct(F.transform(F.slice(ranked, 1, candidates), lambda x: x["reason"]))
+    return _leading_tokens(weighted, rank_by, candidates).select("doc_id", "token", "norm", "token_rank")
 
 
 def reason_slots(labels: Column, slots: int = REASON_SLOTS) -> Column:
@@ -264,8 +262,8 @@ def first_occurrence(
     lines: DataFrame, norm_lines: DataFrame, label_lines: DataFrame, candidates: int = TOP_TOKENS
 ) -> DataFrame:
     """Per line: decoded labels of its top tokens in rank order, each label once at its first position."""
-    ranked = _ranked_tokens(lines, reason_dictionaries(norm_lines, label_lines), "norm")
-    return ranked.select("doc_id", first_occurrence_labels(F.col("_ranked"), candidates).alias("reasons"))
+    ranked = _ranked_reasons(lines, reason_dictionaries(norm_lines, label_lines), "norm", candidates)
+    return ranked.select("doc_id", F.array_distinct("_reasons").alias("reasons"))
 
 
 def reason_slot_table(
@@ -288,8 +286,8 @@ def slots_from_dictionaries(
     slots: int = REASON_SLOTS,
 ) -> DataFrame:
     """Reason slots of ``lines`` with dictionaries prepared beforehand (for example once per stream)."""
-    ranked = _ranked_tokens(lines, dicts, rank_by)
-    filled = ranked.select("doc_id", reason_slots(first_occurrence_labels(F.col("_ranked"), candidates), slots).alias("_s"))
+    ranked = _ranked_reasons(lines, dicts, rank_by, candidates)
+    filled = ranked.select("doc_id", reason_slots(F.array_distinct("_reasons"), slots).alias("_s"))
     return filled.select(
         "doc_id",
         F.array_join("_s", "|").alias("reasons"),

@@ -16,9 +16,11 @@ from riskweave.operators import applications as app_ops
 from riskweave.operators import changes as change_ops
 from riskweave.operators import events as event_ops
 from riskweave.operators import graph as graph_ops
+from riskweave.operators import keys as key_ops
 from riskweave.operators import links as link_ops
 from riskweave.operators import neighbours as neighbour_ops
 from riskweave.operators import reasons as reason_ops
+from riskweave.operators import risk as risk_ops
 from riskweave.operators import signatures as signature_ops
 from riskweave.operators import timeline as timeline_ops
 from riskweave.plans import extraction
@@ -36,7 +38,15 @@ MOBILE_HISTORY_CONSOLIDATED = "mobile_history_consolidated"
 SIGNATURE_TABLE = "signature_table"
 
 # Input tables a data folder holds.
-INPUT_TABLES = ("loan_applications", "id_histories", "mobile_histories", "reason_lines", "norm_lines", "label_lines")
+INPUT_TABLES = (
+    "loan_applications",
+    "id_histories",
+    "mobile_histories",
+    "reason_lines",
+    "line_outcomes",
+    "norm_lines",
+    "label_lines",
+)
 
 
 class Tables:
@@ -58,6 +68,20 @@ class Tables:
     def mobile_events(self) -> DataFrame:
         return flatten_history(self.mobile_histories, MOBILE_HISTORY)
 
+    def applicant_histories(self) -> DataFrame:
+        """Identity histories of applicants only, so that no other history is shuffled event by event."""
+        return link_ops.history_subset(self.id_histories, self.loan_applications.select(F.col("value").alias("id")), "id")
+
+    def declared_phone_histories(self) -> DataFrame:
+        """Phone histories of phones declared on applications only."""
+        return link_ops.history_subset(self.mobile_histories, self.loan_applications.select("mobile"), "mobile")
+
+    def applicant_events(self) -> DataFrame:
+        return flatten_history(self.applicant_histories(), ID_HISTORY)
+
+    def declared_phone_events(self) -> DataFrame:
+        return flatten_history(self.declared_phone_histories(), MOBILE_HISTORY)
+
 
 # Scans and time columns
 
@@ -114,19 +138,19 @@ def contact_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_days_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole days from each valid event to each application of its identity."""
     t = Tables(spark, data_dir)
-    return timeline_ops.whole_days_between(t.loan_applications, t.id_events())
+    return timeline_ops.whole_days_between(t.loan_applications, t.applicant_events())
 
 
 def events_up_to_application(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications with their identity's events at or before application time."""
     t = Tables(spark, data_dir)
-    return timeline_ops.events_up_to_application(t.loan_applications, t.id_events())
+    return timeline_ops.events_up_to_application(t.loan_applications, t.applicant_events())
 
 
 def events_in_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications with their identity's events in the 720-day look-back."""
     t = Tables(spark, data_dir)
-    return timeline_ops.events_in_lookback(t.loan_applications, t.id_events())
+    return timeline_ops.events_in_lookback(t.loan_applications, t.applicant_events())
 
 
 # Quality
@@ -209,28 +233,28 @@ def stage_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def id_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identity activity signature of each distinct application."""
     t = Tables(spark, data_dir)
-    kept = event_ops.kept_history_events(t.id_histories, ID_HISTORY)
+    kept = event_ops.kept_history_events(t.applicant_histories(), ID_HISTORY)
     return signature_ops.signatures(t.loan_applications, kept, "value", "id")
 
 
 def mobile_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declared-phone activity signature of each distinct application."""
     t = Tables(spark, data_dir)
-    kept = event_ops.kept_history_events(t.mobile_histories, MOBILE_HISTORY)
+    kept = event_ops.kept_history_events(t.declared_phone_histories(), MOBILE_HISTORY)
     return signature_ops.signatures(t.loan_applications, kept, "mobile", "mobile")
 
 
 def signature_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive applications of an identity whose signature counts changed, and which fields changed."""
     t = Tables(spark, data_dir)
-    kept = event_ops.kept_history_events(t.id_histories, ID_HISTORY)
+    kept = event_ops.kept_history_events(t.applicant_histories(), ID_HISTORY)
     return change_ops.signature_changes(signature_ops.signatures(t.loan_applications, kept, "value", "id"))
 
 
 def approx_entity_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Uncapped distinct counts behind each identity signature (computed exactly)."""
     t = Tables(spark, data_dir)
-    kept = event_ops.kept_history_events(t.id_histories, ID_HISTORY)
+    kept = event_ops.kept_history_events(t.applicant_histories(), ID_HISTORY)
     sig = signature_ops.signatures(t.loan_applications, kept, "value", "id", uncapped=True)
     names = ("mobile", "idnumber", "device", "email", "qq")
     return sig.select(
@@ -244,19 +268,19 @@ def approx_entity_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame
 def link_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application and phone: how often the phone is linked up to application time."""
     t = Tables(spark, data_dir)
-    return link_ops.link_counts(t.loan_applications, t.id_events(), "value", "id")
+    return link_ops.link_counts(t.loan_applications, t.applicant_events(), "value", "id")
 
 
 def top_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application: the 50 most linked phones with their rank."""
     t = Tables(spark, data_dir)
-    return link_ops.top_links(t.loan_applications, t.id_events(), "value", "id")
+    return link_ops.top_links(t.loan_applications, t.applicant_events(), "value", "id")
 
 
 def entity_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application: the top 50 linked phones packed as text."""
     t = Tables(spark, data_dir)
-    ranked = link_ops.top_links(t.loan_applications, t.id_events(), "value", "id")
+    ranked = link_ops.top_links(t.loan_applications, t.applicant_events(), "value", "id")
     return link_ops.pack_links(t.loan_applications, ranked, "value", "id")
 
 
@@ -264,7 +288,7 @@ def entity_links_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application: the top 50 linked phones counting only the 720-day look-back."""
     t = Tables(spark, data_dir)
     return link_ops.top_links(
-        t.loan_applications, t.id_events(), "value", "id",
+        t.loan_applications, t.applicant_events(), "value", "id",
         lookback_seconds=link_ops.LINK_LOOKBACK_SECONDS, keep_empty=True,
     )
 
@@ -273,7 +297,7 @@ def entity_links_by_device(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application: the top 50 neighbours with the device id as link field."""
     t = Tables(spark, data_dir)
     return link_ops.top_links(
-        t.loan_applications, t.id_events(), "value", "id", link_field="deviceid", keep_empty=True
+        t.loan_applications, t.applicant_events(), "value", "id", link_field="deviceid", keep_empty=True
     )
 
 
@@ -281,12 +305,12 @@ def mobile_id_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application: the top 50 identity numbers and contacts linked to the declared phone."""
     t = Tables(spark, data_dir)
     return link_ops.top_links(
-        t.loan_applications, t.mobile_events(), "mobile", "mobile", link_field="idnumber", keep_empty=True
+        t.loan_applications, t.declared_phone_events(), "mobile", "mobile", link_field="idnumber", keep_empty=True
     )
 
 
 def _edges(t: Tables) -> DataFrame:
-    return link_ops.link_edges(t.loan_applications, t.id_events())
+    return link_ops.link_edges(t.loan_applications, t.applicant_events())
 
 
 def offline_link_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,9 +326,9 @@ def declared_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_subset_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Identity history rows of the edge identities."""
+    """Identity history rows of the edge identities, which are all applicants."""
     t = Tables(spark, data_dir)
-    return link_ops.history_subset(t.id_histories, _edges(t).select("id"), "id")
+    return t.applicant_histories()
 
 
 def history_subset_mobiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,12 +341,12 @@ def history_subset_mobiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _id_hash(t: Tables) -> DataFrame:
-    kept = event_ops.kept_history_events(t.id_histories, ID_HISTORY)
+    kept = event_ops.kept_history_events(t.applicant_histories(), ID_HISTORY)
     return neighbour_ops.identity_signature_stage(signature_ops.signatures(t.loan_applications, kept, "value", "id"))
 
 
 def _mob_hash(t: Tables) -> DataFrame:
-    kept = event_ops.kept_history_events(t.mobile_histories, MOBILE_HISTORY)
+    kept = event_ops.kept_history_events(t.declared_phone_histories(), MOBILE_HISTORY)
     sig = signature_ops.signatures(t.loan_applications, kept, "mobile", "mobile")
     return sig.select("mobile", "apply_dt", F.col("signature").alias("mob_hash"))
 
@@ -391,8 +415,8 @@ def link_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def pit_safe_neighbour_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per application and linked phone: signatures of other identities linked to it no later."""
     t = Tables(spark, data_dir)
-    ranked = link_ops.top_links(t.loan_applications, t.id_events(), "value", "id")
-    kept = event_ops.kept_history_events(t.id_histories, ID_HISTORY)
+    ranked = link_ops.top_links(t.loan_applications, t.applicant_events(), "value", "id")
+    kept = event_ops.kept_history_events(t.applicant_histories(), ID_HISTORY)
     sigs = signature_ops.signatures(t.loan_applications, kept, "value", "id")
     return neighbour_ops.pit_safe_neighbour_signatures(ranked, sigs)
 
@@ -490,3 +514,40 @@ def top_reasons_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four leading reasons of each line, tokens ranked by weight."""
     t = Tables(spark, data_dir)
     return reason_ops.top_reasons(t.reason_lines, t.norm_lines, t.label_lines, rank_by="weight")
+
+
+def unpack_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Packed link text read back into one row per application and linked phone."""
+    return link_ops.unpack_ranked_links(entity_links(spark, data_dir).select("id", "apply_dt", "links"))
+
+
+def key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of an identity number or phone with its canonical form."""
+    t = Tables(spark, data_dir)
+    return key_ops.key_crosswalk(t.loan_applications, t.id_histories, t.mobile_histories)
+
+
+# Risk scores
+
+
+def sentence_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk score of every token line by a model trained on early lines whose loan ended."""
+    t = Tables(spark, data_dir)
+    return risk_ops.risk_scores(t.reason_lines, risk_ops.train_risk_model(t.reason_lines, t.line_outcomes))
+
+
+def score_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unpaid loans in each tenth of the risk score, over later lines whose loan ended."""
+    t = Tables(spark, data_dir)
+    return risk_ops.score_bands(sentence_risk_score(spark, data_dir), t.reason_lines, t.line_outcomes)
+
+
+def token_risk_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often unpaid loans carry each feature token than repaid ones."""
+    t = Tables(spark, data_dir)
+    return risk_ops.token_risk_weights(t.reason_lines, t.line_outcomes, t.label_lines)
+
+
+def token_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's feature tokens have moved from those that the risk model was trained on."""
+    return risk_ops.token_drift(Tables(spark, data_dir).reason_lines)

@@ -8,7 +8,9 @@ DataFrame transformation, so a dictionary is never read on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import ascii_lower, decimal_value, strip_ascii
@@ -16,11 +18,27 @@ from riskweave.functions.text import ascii_lower, decimal_value, strip_ascii
 LABEL_FILES = ("timewindow", "event_map", "partner_map")
 VOCABULARY_FILE = "event"
 NORM_FILE = "norm"
+EVENT_LABEL_FILES = (*LABEL_FILES, VOCABULARY_FILE)
 
 # Label given to a vocabulary event type that the event-label file does not name ("other").
 OTHER_LABEL = "其他"
 
 
+def read_dictionary_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Lines of UTF-8 dictionary files, given as dictionary name to path: dict_file, line_no and line.
+
+    Only a newline ends a line, and the one at the end of a file starts no
+    further line. Each file is read whole; dictionaries are small.
+    """
+    tables = []
+    for name, path in files.items():
+        lines = F.split(F.regexp_replace("value", "\n\\z", ""), "\n", -1)
+        whole = spark.read.text(path, wholetext=True).filter(F.col("value") != "")
+        numbered = whole.select(F.posexplode(lines).alias("_at", "line"))
+        tables.append(numbered.select(F.lit(name).alias("dict_file"), (F.col("_at") + 1).cast("bigint").alias("line_no"), "line"))
+    return reduce(DataFrame.unionByName, tables)
+
+
 def _split_lines(lines: DataFrame) -> DataFrame:
     stripped = strip_ascii(F.col("line"))
     return lines.withColumn("_stripped", stripped).withColumn(

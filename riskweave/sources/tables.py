@@ -14,8 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.functions.text import CONTACT_LIST_PATTERN
-
 # Event map keys read by the jobs, in the order of the flat event columns.
 EVENT_FIELDS = (
     "eventoccurtime",
@@ -108,10 +106,9 @@ APPLY_TS_SQL = (
 APPLICATIONS_SCAN_SQL = "SELECT value, mobile, test_date AS apply_dt FROM loan_applications"
 
 # Contact numbers of a contact-list text column {x}: sorted distinct quoted all-digit items.
-_CONTACT_LIST_RE = CONTACT_LIST_PATTERN.replace("{", "{{").replace("}", "}}")
 CONTACTS_SQL = (
     "list_sort(list_distinct(list_filter(list_transform("
-    "regexp_extract_all(CASE WHEN regexp_matches({x}, $$" + _CONTACT_LIST_RE + "$$) THEN {x} ELSE '' END,"
+    "regexp_extract_all(CASE WHEN left(trim({x}), 1) || right(trim({x}), 1) IN ('[]', '()') THEN {x} ELSE '' END,"
     " $$u?'[^']*'|u?\"[^\"]*\"$$), lambda s: regexp_extract(s, '^u?.(.*).$', 1)),"
     " lambda s: regexp_full_match(s, '[0-9]+'))))"
 )

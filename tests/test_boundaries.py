@@ -158,6 +158,10 @@ def test_contact_lists_are_scanned_never_evaluated(spark):
         (" [ ] ", []),
         ("['1',]", ["1"]),
         ("[None]", []),
+        ("['13800000000', None]", ["13800000000"]),
+        ("('13800000000', '2')", ["13800000000", "2"]),
+        ("('1']", []),
+        ("[" + ", ".join(f"'{i}'" for i in range(10000, 60000)) + "]", [str(i) for i in range(10000, 60000)]),
         ("__import__('os')", []),
     ]
     df = spark.createDataFrame([(t,) for t, _ in rows], "c string")
