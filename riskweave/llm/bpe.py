@@ -9,10 +9,11 @@ at once. Only the words that fail it are merged exactly.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import chain
 
@@ -110,11 +111,12 @@ class _Tables:
                         break
         self._units: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
+        gc.freeze()  # these dictionaries hold no cycles, and searching them for some takes long
 
     def encode(self, texts: list[str]) -> list[bytes]:
         units = [self._cut(text) for text in texts]
         if len(self._units) >= REMEMBERED:
-            self._units = {}
+            self._units.clear()
         if new := set(chain.from_iterable(units)).difference(self._units):
             self._learn(new)
         return [b"".join(map(self._units.__getitem__, each)) for each in units]
@@ -133,7 +135,7 @@ class _Tables:
         """Encode ``units`` and remember them; special strings in them become their own token."""
         pieces = {unit: self._pieces(unit[1:] if unit[0] == "\f" else unit if unit[0] == "\n" else " " + unit) for unit in units}
         if len(self._words) >= REMEMBERED:
-            self._words = {}
+            self._words.clear()
         new = list({word for each in pieces.values() for word in each if isinstance(word, str) and word not in self._words})
         self._words.update(zip(new, self._encode_words([word.encode() for word in new]), strict=True))
         for unit, each in pieces.items():
@@ -239,7 +241,7 @@ class _Tables:
         return [i for i in ids if i >= 0]
 
 
-def slices(texts: list[str | None], n_chars: int = SLICE_CHARS) -> Iterator[list[str | None]]:
+def slices(texts: Iterable[str | None], n_chars: int = SLICE_CHARS) -> Iterator[list[str | None]]:
     """``texts`` in groups of about ``n_chars`` characters, which bounds what is split into words at once."""
     group, size = [], 0
     for text in texts:
@@ -265,9 +267,10 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, column: str = "text") ->
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = shared.value
         for batch in batches:
-            encoded = [ids for texts in slices(batch.to_pylist()) for ids in bpe.encode(texts)]
-            decoded = pa.array([bpe.decode(np.frombuffer(ids, "<u4")) for ids in encoded], pa.string())
-            yield pa.StructArray.from_arrays([id_lists(encoded), decoded], ["ids", "decoded"])
+            for texts in slices(text.as_py() for text in batch):
+                encoded = bpe.encode(texts)
+                decoded = pa.array([bpe.decode(np.frombuffer(ids, "<u4")) for ids in encoded], pa.string())
+                yield pa.StructArray.from_arrays([id_lists(encoded), decoded], ["ids", "decoded"])
 
     return add_columns(docs, run, SCHEMA, column)
 

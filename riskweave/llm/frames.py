@@ -27,7 +27,8 @@ def add_columns(df: DataFrame, function: ArrowFunction, schema: str, column: str
     fields = T.StructType.fromDDL(schema)
     new = {f.name.lower() for f in fields}
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in new]
-    result = F.arrow_udf(function, fields)(F.col(f"`{column}`").cast("string"))
+    # Called non-deterministic, the function runs once even if a later filter uses its result.
+    result = F.arrow_udf(function, fields).asNondeterministic()(F.col(f"`{column}`").cast("string"))
     return df.select(*kept, result.alias("_result")).select(*kept, *[F.col(f"_result.{f.name}") for f in fields])
 
 

@@ -8,6 +8,7 @@ library for new words only.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from functools import cached_property
@@ -55,6 +56,7 @@ class WordIds(dict):
         self._model = self._tokenizer.model
         self._characters = byte_characters()
         self._parts: dict[str, bytes] = {"": b""}
+        gc.freeze()  # these dictionaries hold no cycles, and searching them for some takes long
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
@@ -73,7 +75,8 @@ class WordIds(dict):
         ids = self._parts.get(part)
         if ids is None:
             if len(self._parts) >= _REMEMBERED_PARTS:
-                self._parts = {"": b""}
+                self._parts.clear()
+                self._parts[""] = b""
             text = part if part.isascii() else "".join(self._characters[b] for b in part.encode())
             ids = b"".join(t.id.to_bytes(4, "little") for t in self._model.tokenize(text))
             self._parts[part] = ids
