@@ -28,8 +28,8 @@ BLOCK_IDS = 250_000
 # Each document ends with this id.
 END_ID = 1
 
-# Blocks are numbered within their part of the files, and the parts are in order too.
-_BLOCKS = "part int, place int, n_ids bigint, keys binary, lengths binary, offsets binary, bits binary"
+# Parts are in order; ids_before counts the ids of earlier blocks in the same part.
+_BLOCKS = "part int, ids_before bigint, n_ids bigint, keys binary, lengths binary, offsets binary, bits binary"
 
 
 def code_lengths(counts: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
@@ -116,8 +116,8 @@ def encode_ids(docs: DataFrame, tokenizer: str, key: str = "doc_id", column: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = [encoder.value.encode(text) + end for text in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(map(_narrow, ids), pa.binary())], ["key", "ids"])
+            ids = [_narrow(encoder.value.encode(text.as_py()) + end) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
 
     return docs.select(F.col(key).cast("bigint").alias("key"), F.col(column).cast("string")).mapInArrow(
         run, "key bigint, ids binary"
@@ -172,7 +172,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, key: str = "do
     ).coalesce(1).write.parquet(f"{path}/codes")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, place = TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         keys, texts, size = [], [], 0
         for batch in batches:
             for key, ids in zip(batch.column(0), batch.column(1)):
@@ -180,10 +180,10 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, key: str = "do
                 texts.append(_wide(ids.as_py()))
                 size += len(texts[-1])
                 if size >= BLOCK_IDS:
-                    yield _block(code.value, part, place, keys, texts)
-                    keys, texts, size, place = [], [], 0, place + 1
+                    yield _block(code.value, part, before, keys, texts)
+                    keys, texts, size, before = [], [], 0, before + size
         if keys:
-            yield _block(code.value, part, place, keys, texts)
+            yield _block(code.value, part, before, keys, texts)
 
     ordered = encoded.repartitionByRange(F.col("key").asc_nulls_first()).sortWithinPartitions(F.col("key").asc_nulls_first())
     ordered.mapInArrow(pack, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
@@ -194,12 +194,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, key: str = "do
 _NO_KEY = np.iinfo(np.int64).min
 
 
-def _block(code: HuffmanCode, part: int, place: int, keys: list[int | None], texts: list[np.ndarray]) -> pa.RecordBatch:
+def _block(code: HuffmanCode, part: int, before: int, keys: list[int | None], texts: list[np.ndarray]) -> pa.RecordBatch:
     keys = np.array([_NO_KEY if k is None else k for k in keys], "<i8")
     lengths = np.array([len(t) for t in texts], "<i8")
     bits, offsets = code.encode(np.concatenate(texts))
-    values = [part, place, int(lengths.sum()), keys.tobytes(), lengths.tobytes(), offsets.astype("<u8").tobytes(), bits]
-    kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 4]
+    values = [part, before, int(lengths.sum()), keys.tobytes(), lengths.tobytes(), offsets.astype("<u8").tobytes(), bits]
+    kinds = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
     names = [column.split()[0] for column in _BLOCKS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in zip(values, kinds, strict=True)], names)
 
@@ -228,14 +228,11 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
                 yield pa.RecordBatch.from_arrays(columns, [key, "start", "ids"])
 
     blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
-    parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("part_ids"))
-    before_part = F.sum("part_ids").over(Window.orderBy("part")) - F.col("part_ids")
-    parts = parts.select(F.col("part").alias("_part"), before_part.alias("before_part"))
-    before_block = F.sum("n_ids").over(Window.partitionBy("part").orderBy("place")) - F.col("n_ids")
-    starts = blocks.select("part", "place", before_block.alias("before_block")).join(parts, F.col("part") == F.col("_part"))
-    starts = starts.select("part", "place", (F.col("before_part") + F.col("before_block")).alias("start"))
+    sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("_ids"))
+    before = F.sum("_ids").over(Window.orderBy("part")) - F.col("_ids")
+    parts = F.broadcast(sizes.select("part", before.alias("_before")))  # a row for each task that wrote the files
     return (
-        blocks.join(starts, ["part", "place"])
-        .select("start", "keys", "lengths", "offsets", "bits")
+        blocks.join(parts, "part")
+        .select((F.col("_before") + F.col("ids_before")).alias("start"), "keys", "lengths", "offsets", "bits")
         .mapInArrow(unpack, f"{key} bigint, start bigint, ids binary")
     )
