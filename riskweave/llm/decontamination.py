@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.frames import add_columns
+from riskweave.llm.frames import add_columns, map_batches
 
 SEED_WORDS = 4
 MIN_SIMILARITY = 0.8
@@ -86,7 +86,11 @@ class BenchmarkIndex:
         """Drop common seeds; ``documents_with`` counts the documents for the first place of each key."""
         first = np.searchsorted(self.key, self.key)
         counts = documents_with[first]
-        medians = np.array([np.median(counts[self.item == i]) if (self.item == i).any() else 0 for i in range(len(self.items))])
+        if not len(counts):
+            return
+        sizes = np.bincount(self.item, minlength=len(self.items))
+        middle = np.cumsum(sizes) - sizes + sizes // 2
+        medians = counts[np.lexsort((counts, self.item))][np.minimum(middle, len(counts) - 1)]
         rare = counts <= COMMON_FACTOR * np.maximum(medians[self.item], 1)
         self.key, self.item, self.place = self.key[rare], self.item[rare], self.place[rare]
 
@@ -147,7 +151,7 @@ def _documents_with_seeds(docs: DataFrame, index: BenchmarkIndex, column: str) -
         found = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], ["seed", "n"])
 
-    counted = docs.select(F.col(column).cast("string")).mapInArrow(count, "seed bigint, n bigint")
+    counted = map_batches(docs.select(F.col(column).cast("string")), count, "seed bigint, n bigint")
     out = np.zeros(len(index.key), np.int64)
     for seed, n in counted.groupBy("seed").agg(F.sum("n")).collect():
         out[seed] = n

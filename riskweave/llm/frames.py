@@ -2,28 +2,50 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from contextlib import suppress
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskweave.session import scratch_path
 
 ArrowFunction = Callable[[Iterator[pa.Array]], Iterator[pa.Array]]
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 # Hash values are cut to this range when a share of the rows is taken.
 _HASH_RANGE = 1 << 20
 
 
+def on_workers(spark: SparkSession) -> SparkSession:
+    """Let Python workers on this machine import the package from where this process did; return the session.
+
+    On other machines the package must be installed or shipped.
+    """
+    root, environment = str(Path(__file__).resolve().parents[2]), spark.sparkContext.environment
+    paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if root not in paths:
+        environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+    return spark
+
+
+def map_batches(df: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
+    """``df`` sent through ``function`` as Arrow record batches."""
+    on_workers(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
 def add_columns(df: DataFrame, function: ArrowFunction, schema: str, column: str = "text") -> DataFrame:
     """``df`` with the fields that ``function`` computes from ``column`` as further columns.
 
     Only ``column`` is sent to Python. Rows keep their number, repeats included.
     A column of ``df`` that is named like a new one, in any case, is replaced.
     """
+    on_workers(df.sparkSession)
     fields = T.StructType.fromDDL(schema)
     new = {f.name.lower() for f in fields}
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in new]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.frames import add_columns
+from riskweave.llm.frames import add_columns, map_batches
 from riskweave.operators.graph import smallest_in_component
 from riskweave.session import cut_lineage
 
@@ -128,7 +128,7 @@ def fingerprint_links(distinct: DataFrame, max_distance: int = MAX_DISTANCE) ->
             cells, values = cells[whole:], values[whole:]
         yield _as_batch(_links_by_cell(cells, values, max_distance))
 
-    return cells.mapInArrow(link, "u bigint, v bigint").distinct()
+    return map_batches(cells, link, "u bigint, v bigint").distinct()
 
 
 def _links_by_cell(cells: np.ndarray, values: np.ndarray, max_distance: int) -> list[tuple[int, int]]:

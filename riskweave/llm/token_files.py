@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskweave.llm.frames import remove_written, written
+from riskweave.llm.frames import map_batches, remove_written, written
 from riskweave.llm.word_ids import shared_encoder
 
 MAX_BITS = 16
@@ -119,9 +119,8 @@ def encode_ids(docs: DataFrame, tokenizer: str, key: str = "doc_id", column: str
             ids = [_narrow(encoder.value.encode(text.as_py()) + end) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], ["key", "ids"])
 
-    return docs.select(F.col(key).cast("bigint").alias("key"), F.col(column).cast("string")).mapInArrow(
-        run, "key bigint, ids binary"
-    )
+    texts = docs.select(F.col(key).cast("bigint").alias("key"), F.col(column).cast("string"))
+    return map_batches(texts, run, "key bigint, ids binary")
 
 
 def _narrow(ids: bytes) -> bytes:
@@ -148,7 +147,7 @@ def id_counts(encoded: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(totals)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen])], ["id", "n"])
 
-    counted = encoded.select("ids").mapInArrow(count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
+    counted = map_batches(encoded.select("ids"), count, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n"))
     found = counted.toPandas()
     out = np.zeros(int(found["id"].max()) + 1 if len(found) else 1, np.int64)
     out[found["id"]] = found["n"]
@@ -186,7 +185,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, key: str = "do
             yield _block(code.value, part, before, keys, texts)
 
     ordered = encoded.repartitionByRange(F.col("key").asc_nulls_first()).sortWithinPartitions(F.col("key").asc_nulls_first())
-    ordered.mapInArrow(pack, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
+    map_batches(ordered, pack, _BLOCKS).write.option("compression", "none").parquet(f"{path}/blocks")
     remove_written(encoded, work)
 
 
@@ -231,8 +230,6 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
     sizes = blocks.groupBy("part").agg(F.sum("n_ids").alias("_ids"))
     before = F.sum("_ids").over(Window.orderBy("part")) - F.col("_ids")
     parts = F.broadcast(sizes.select("part", before.alias("_before")))  # a row for each task that wrote the files
-    return (
-        blocks.join(parts, "part")
-        .select((F.col("_before") + F.col("ids_before")).alias("start"), "keys", "lengths", "offsets", "bits")
-        .mapInArrow(unpack, f"{key} bigint, start bigint, ids binary")
-    )
+    start = (F.col("_before") + F.col("ids_before")).alias("start")
+    placed = blocks.join(parts, "part").select(start, "keys", "lengths", "offsets", "bits")
+    return map_batches(placed, unpack, f"{key} bigint, start bigint, ids binary")
