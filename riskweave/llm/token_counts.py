@@ -56,7 +56,7 @@ def _counter(encoder: Broadcast, frequent: Broadcast):
         lengths = _CountedWords(frequent.value, encoder.value)
         for batch in batches:
             n_bytes, n_tokens = [], []
-            for text in map(pa.Scalar.as_py, batch):
+            for text in (value.as_py() for value in batch):
                 n_bytes.append(len((text or "").encode()))
                 n_tokens.append(sum(map(lengths.__getitem__, split_words(text))) if text else 0)
             yield struct_array(_SCHEMA, [n_bytes, n_tokens])
