@@ -2,10 +2,11 @@
 
 All text pieces with the same path of tags from the root are judged together.
 Paths of running text hold much text and punctuation per piece; paths of menus
-and labels hold little. Both ratios are smoothed over neighbouring paths,
-multiplied, and compared with a threshold. What a page itself declares comes
-first: an article or main element sets the place to look in, and menus, page
-headers, footers, side bars, notices, adverts, forms and comments never count.
+and labels hold little. Both ratios are smoothed over neighbouring paths and
+multiplied; an article or main element raises the score of the paths in it. The
+elements that hold the text of the best paths are the main text, with all their
+headings, lists and tables. Menus, page headers, footers, side bars, notices,
+adverts, forms and comments never count.
 """
 
 from __future__ import annotations
@@ -59,19 +60,36 @@ _HEADER_NAMES = {"header", "masthead"}
 
 _MAIN_TAGS = {"article", "main"}
 
+# Elements that lay out a page. A section is a part of the text around it, so it is not chosen alone.
+_HOLDERS = _MAIN_TAGS | {"div", "td", "center"}
+
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+
+# A path with less than this share of the mean score, weighted by text, holds no running text.
+_DENSE_SHARE = 0.5
+
+# The main element is the innermost one with this share of the running text.
+_MAIN_SHARE = 0.9
+
 
 @dataclass(slots=True)
 class _Open:
     tag: str
     path: str
     is_aside: bool
-    is_main: bool
+    holder: int
+    main: int
+    block: str
 
 
 @dataclass(slots=True)
 class _Block:
+    """A block of text with the path and innermost block tag it stands in, and its innermost holder and article (0: none)."""
+
     path: str
-    is_main: bool
+    tag: str
+    holder: int
+    main: int
     text: str
 
 
@@ -85,16 +103,20 @@ def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
     return bool(words & _ASIDE_NAMES or (words & _HEADER_NAMES and not in_main))
 
 
-def text_blocks(page: str) -> list[_Block]:
-    """Blocks of text in page order, without those in elements that are never main text."""
-    root = _Open("", "", False, False)
-    stack, pieces, blocks, at, size = [root], [], [], 0, len(page)
+def text_blocks(page: str) -> tuple[list[_Block], list[int]]:
+    """Blocks of text in page order, without those in elements that are never main text, and the parent of each holder.
+
+    Holders are numbered in page order from 1; 0 is the page.
+    """
+    root = _Open("", "", False, 0, 0, "")
+    stack, pieces, blocks, parents, at, size = [root], [], [], [0], 0, len(page)
 
     def end_block() -> None:
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                blocks.append(_Block(stack[-1].path, stack[-1].is_main, text))
+                inner = stack[-1]
+                blocks.append(_Block(inner.path, inner.block, inner.holder, inner.main, text))
             pieces.clear()
 
     def close(tags: set[str], limits: set[str]) -> None:
@@ -135,35 +157,84 @@ def text_blocks(page: str) -> list[_Block]:
             close({"p"}, _BLOCKS)
             close(_CLOSES.get(tag, set()), {"ul", "ol", "dl", "table"})
         parent = stack[-1]
-        is_main = parent.is_main or tag in _MAIN_TAGS
-        is_aside = parent.is_aside or _is_aside(tag, attributes, parent.is_main)
-        stack.append(_Open(tag, f"{parent.path}/{tag}", is_aside, is_main))
+        is_aside = parent.is_aside or _is_aside(tag, attributes, parent.main > 0)
+        holder, main = parent.holder, parent.main
+        if tag in _HOLDERS:
+            parents.append(holder)
+            holder = len(parents) - 1
+            main = holder if tag in _MAIN_TAGS else main
+        stack.append(_Open(tag, f"{parent.path}/{tag}", is_aside, holder, main, tag if tag in _BLOCKS else parent.block))
     end_block()
-    return blocks
+    return blocks, parents
 
 
-def dense_paths(blocks: list[_Block]) -> set[str]:
-    """Paths whose blocks hold much text and punctuation compared with the other paths of the page."""
+def path_scores(blocks: list[_Block]) -> np.ndarray:
+    """For each block, how much text and punctuation the blocks with its path hold, compared with the other paths."""
     paths = list(dict.fromkeys(block.path for block in blocks))
     number = {path: i for i, path in enumerate(paths)}
-    owner = [number[block.path] for block in blocks]
+    owner = np.array([number[block.path] for block in blocks])
     count = np.bincount(owner)
     chars = np.bincount(owner, [len(block.text) for block in blocks]) / count
     marks = np.bincount(owner, [sum(map(block.text.count, ".,;:!?")) for block in blocks]) / count
     kernel = np.array([0.25, 0.5, 0.25])
     smooth = lambda ratio: np.convolve(np.pad(ratio, 1, mode="edge"), kernel, mode="valid")
     score = np.sqrt(smooth(chars) * chars) * (1 + np.sqrt(smooth(marks) * marks))
-    return {path for path, value in zip(paths, score, strict=True) if value >= 0.5 * score.mean()}
+    # One article is declared to be the main text; of many with the same path, each says little.
+    articles = np.zeros(len(paths))
+    for path, main in {(block.path, block.main) for block in blocks if block.main}:
+        articles[number[path]] += 1
+    return (score * (1 + np.divide(1, articles, out=np.zeros(len(paths)), where=articles > 0)))[owner]
+
+
+def _main_blocks(blocks: list[_Block], parents: list[int]) -> np.ndarray:
+    """Whether each block belongs to the main text."""
+    scores, sizes = path_scores(blocks), np.array([len(block.text) for block in blocks])
+    dense = scores >= _DENSE_SHARE * np.average(scores, weights=sizes)
+    weight, n_blocks = [0.0] * len(parents), [0] * len(parents)
+    is_paragraph = [False] * len(parents)
+    for block, value in zip(blocks, (scores * sizes * dense).tolist(), strict=True):
+        weight[block.holder] += value
+        n_blocks[block.holder] += 1
+        is_paragraph[block.holder] = block.tag in _HOLDERS - _MAIN_TAGS
+    for i in range(len(parents) - 1, 0, -1):
+        weight[parents[i]] += weight[i]
+        n_blocks[parents[i]] += n_blocks[i]
+    # A div with a single text right in it is a paragraph of the element around it.
+    is_paragraph = [alone and n == 1 for alone, n in zip(is_paragraph, n_blocks, strict=True)]
+    top = max(i for i, value in enumerate(weight) if i == 0 or (value >= _MAIN_SHARE * weight[0] and not is_paragraph[i]))
+    around, i = {0}, top
+    while i:
+        around.add(i)
+        i = parents[i]
+
+    # Running text elsewhere brings the element that holds it, but not one that holds the whole page.
+    chosen = [i == top for i in range(len(parents))]
+    for block, is_dense in zip(blocks, dense.tolist(), strict=True):
+        if is_dense:
+            holder = parents[block.holder] if is_paragraph[block.holder] else block.holder
+            chosen[holder] |= holder not in around
+    for i in range(1, len(parents)):
+        chosen[i] |= chosen[parents[i]]
+    kept = dense | np.array([chosen[block.holder] for block in blocks])
+
+    # A headline may stand before the element with the text; it ranks above all headings in there.
+    first = int(kept.argmax())
+    rank = lambda block: block.tag if block.tag in _HEADINGS else "h7"
+    highest = min(rank(block) for block, is_kept in zip(blocks, kept, strict=True) if is_kept)
+    before = [i for i in range(first) if rank(blocks[i]) < highest and blocks[i].main in around]
+    if before:
+        headline = min(before, key=lambda i: (rank(blocks[i]), -i))
+        for i in range(headline, first):
+            kept[i] |= blocks[i].holder == blocks[headline].holder
+    return kept
 
 
 def main_text(page: str | None) -> str:
     """Main text of an HTML page, one line per block; empty if it has none."""
-    blocks = text_blocks(page or "")
-    declared = [block for block in blocks if block.is_main]
-    if declared:
-        return "\n".join(block.text for block in declared)
-    dense = dense_paths(blocks) if blocks else set()
-    return "\n".join(block.text for block in blocks if block.path in dense)
+    blocks, parents = text_blocks(page or "")
+    if not blocks:
+        return ""
+    return "\n".join(block.text for block, is_kept in zip(blocks, _main_blocks(blocks, parents), strict=True) if is_kept)
 
 
 def with_main_text(pages: DataFrame, column: str = "html") -> DataFrame:

@@ -74,6 +74,33 @@ def test_main_text(body, expected):
     assert html_text.main_text(PAGE % body) == expected
 
 
+# Made-up prose for the pages below.
+PROSE = "The river rose in the night, and the mill stood still; nobody had seen it so high. By noon the road was gone. " * 3
+PARAGRAPH, CARD = f"<p>{PROSE}</p>", "<article><h3>Other story</h3><p>A short look at it, with a mark.</p></article>"
+LINES = PROSE.strip()
+
+
+@pytest.mark.parametrize(
+    ("body", "expected"),
+    [
+        (f"<div class='story'><h1>High water at the old mill</h1>{PARAGRAPH * 4}</div>{CARD * 6}", ["High water at the old mill", *[LINES] * 4]),
+        (f"{CARD * 3}<div><div><h1>High water</h1></div><div class='text'>{PARAGRAPH * 3}</div></div>{CARD * 3}", ["High water", *[LINES] * 3]),
+        (
+            f"<div><a href='/'>Start</a></div><div><h1>High water</h1>{PARAGRAPH}<h2>Lost</h2><ul><li>a road<li>two boats</ul>{PARAGRAPH}<table><tr><td>3 m</table></div>",
+            ["High water", LINES, "Lost", "a road", "two boats", LINES, "3 m"],
+        ),
+        (f"<div><h1>High water</h1><div>{PROSE}</div><ul><li>a road</ul></div>", ["High water", LINES, "a road"]),
+        (
+            f"<div><div><h2>One</h2>{PARAGRAPH * 20}</div><div><h2>Two</h2>{PARAGRAPH}<ul><li>a boat</ul></div></div>",
+            ["One", *[LINES] * 20, "Two", LINES, "a boat"],
+        ),
+        (f"<main><section><h2>A</h2>{PARAGRAPH * 9}</section><section><h2>B</h2><ul><li>b</ul></section></main>{CARD}", ["A", *[LINES] * 9, "B", "b"]),
+    ],
+)
+def test_main_text_of_pages_built_from_divs(body, expected):
+    assert html_text.main_text(PAGE % body).split("\n") == expected
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "just text"), (3, "just text"), (4, "<" * 50000)], "page_id long, html string")
     found = html_text.with_main_text(pages).orderBy("page_id").collect()
