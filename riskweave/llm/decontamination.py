@@ -1,9 +1,10 @@
 """Finds benchmark items that were copied into documents, also with edits.
 
-Short word sequences of the items serve as seeds. A first pass counts in how many
-documents each seed occurs; seeds that are far more common than the others of
-their item are ordinary phrases and are dropped. A second pass joins documents to
-items on the rare seeds and scores each meeting by a Smith-Waterman alignment.
+Short word sequences of the items serve as seeds. Documents meet items on every
+seed, however common: the seeds that survive in an edited copy may be ordinary
+phrases, or look like them once the copy has spread. Meetings with too few words
+in common to be a copy are left at once; the others are scored by a
+Smith-Waterman alignment.
 """
 
 from __future__ import annotations
@@ -17,14 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.frames import add_columns, map_batches
+from riskweave.llm.frames import add_columns
 
 SEED_WORDS = 4
 MIN_SIMILARITY = 0.8
 
-# A seed in more documents than this many times the median of its item's seeds is an ordinary phrase.
-COMMON_FACTOR = 8
-
 # Items are handled in blocks of this many, each broadcast on its own, so the benchmark may have any size.
 BLOCK_ITEMS = 20_000
 
@@ -82,18 +80,6 @@ class BenchmarkIndex:
         found = self.key[np.minimum(first, len(self.key) - 1)] == keys
         return known[found], first[found]
 
-    def keep_rare(self, documents_with: np.ndarray) -> None:
-        """Drop common seeds; ``documents_with`` counts the documents for the first place of each key."""
-        first = np.searchsorted(self.key, self.key)
-        counts = documents_with[first]
-        if not len(counts):
-            return
-        sizes = np.bincount(self.item, minlength=len(self.items))
-        middle = np.cumsum(sizes) - sizes + sizes // 2
-        medians = counts[np.lexsort((counts, self.item))][np.minimum(middle, len(counts) - 1)]
-        rare = counts <= COMMON_FACTOR * np.maximum(medians[self.item], 1)
-        self.key, self.item, self.place = self.key[rare], self.item[rare], self.place[rare]
-
     def leaks(self, text: str | None, min_similarity: float) -> list[dict]:
         """Items of which ``text`` holds a copy of at least the given similarity, with the best copy of each."""
         ids = self.numbers(text)
@@ -103,9 +89,17 @@ class BenchmarkIndex:
         last = np.searchsorted(self.key, self.key[first], side="right")
         hits = np.repeat(first, last - first) + _counters(last - first)
         shifts, items = np.repeat(positions, last - first) - self.place[hits], self.item[hits]
+        order = np.lexsort((shifts, items))
+        shifts, items = shifts[order], items[order]
+        begins = np.flatnonzero(np.r_[True, items[1:] != items[:-1]])
+        present = np.zeros(len(self.words) + 1, bool)
+        present[ids] = True
         out = []
-        for item in np.unique(items).tolist():
-            words, starts = self.texts[item], np.unique(shifts[items == item])
+        for item, starts in zip(items[begins].tolist(), np.split(shifts, begins[1:]), strict=True):
+            words = self.texts[item]
+            # No alignment scores more than the share of the item's words that the document has.
+            if present[words].mean() < min_similarity:
+                continue
             margin = len(words) // 4 + 2
             best = (0.0, 0)
             for group in np.split(starts, np.flatnonzero(np.diff(starts) > margin) + 1):
@@ -139,25 +133,6 @@ def similarity(item: np.ndarray, window: np.ndarray) -> float:
     return best / len(item)
 
 
-def _documents_with_seeds(docs: DataFrame, index: BenchmarkIndex, column: str) -> np.ndarray:
-    """In how many rows of ``docs`` each seed occurs, by the first place of its key."""
-    shared = docs.sparkSession.sparkContext.broadcast(index)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(shared.value.key), np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                totals[np.unique(shared.value.seeds_in(shared.value.numbers(text.as_py()))[1])] += 1
-        found = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(totals[found])], ["seed", "n"])
-
-    counted = map_batches(docs.select(F.col(column).cast("string")), count, "seed bigint, n bigint")
-    out = np.zeros(len(index.key), np.int64)
-    for seed, n in counted.groupBy("seed").agg(F.sum("n")).collect():
-        out[seed] = n
-    return out
-
-
 def with_leaks(
     docs: DataFrame, benchmark: DataFrame, column: str = "text", min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
@@ -172,7 +147,6 @@ def with_leaks(
     out = docs.withColumn("leaks", F.expr("CAST(array() AS array<struct<item_id:bigint,similarity:double,first_word:bigint>>)"))
     for block in batched(items, BLOCK_ITEMS):
         index = BenchmarkIndex(sorted(block))
-        index.keep_rare(_documents_with_seeds(docs, index, column))
         found = add_columns(out.withColumnRenamed("leaks", "_earlier"), _leak_finder(docs, index, min_similarity), SCHEMA, column)
         out = found.withColumn("leaks", F.concat("_earlier", "leaks")).drop("_earlier")
     return out
