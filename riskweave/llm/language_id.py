@@ -31,6 +31,12 @@ _CLUSTERS = 4
 # Texts are compared with training texts in the same class of length, in letters.
 _LENGTHS = np.array([20, 60, 200, 1000])
 
+# A class with fewer training texts is filled up with the beginnings of longer ones.
+_CLASS_TEXTS = 20
+
+# Longer texts whose beginnings are used, and the characters kept of each.
+_STARTS, _START_CHARS = 500, 2000
+
 SCHEMA = "lang_pred string, score double, rejected boolean"
 
 
@@ -102,8 +108,19 @@ def _clusters(rows: np.ndarray, n: int) -> np.ndarray:
     return centroids
 
 
-def fit_centroids(counts: np.ndarray, sizes: np.ndarray, languages: np.ndarray) -> CentroidModel:
-    """Model from the letter groups, the letters and the language of training texts."""
+def _beginnings(starts: list[str], shortest: int, longest: int) -> np.ndarray:
+    """Letter groups of ``starts``, cut to lengths spread from ``shortest`` to ``longest`` letters."""
+    found = []
+    for i, start in enumerate(starts):
+        ends = np.flatnonzero([c.isalpha() for c in start])
+        n = shortest + i % (longest - shortest + 1)
+        if len(ends) >= n:
+            found.append(letter_groups(start[: ends[n - 1] + 1])[0])
+    return np.array(found, np.float32).reshape(-1, _BUCKETS)
+
+
+def fit_centroids(counts: np.ndarray, sizes: np.ndarray, languages: np.ndarray, starts: np.ndarray) -> CentroidModel:
+    """Model from the letter groups, the letters, the language and the first characters of training texts."""
     idf = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
     model = CentroidModel(idf, np.zeros((0, _BUCKETS), np.float32), [], np.zeros(len(_LENGTHS) + 1))
     if not len(counts):
@@ -114,10 +131,19 @@ def fit_centroids(counts: np.ndarray, sizes: np.ndarray, languages: np.ndarray)
         model.centroids = np.vstack([model.centroids, found])
         model.languages += [str(language)] * len(found)
     own = (rows @ model.centroids.T).max(axis=1)
+    classes = np.searchsorted(_LENGTHS, sizes)
     for i in range(len(_LENGTHS) + 1):
+        near = own[classes == i]
+        if len(near) < _CLASS_TEXTS and i < len(_LENGTHS):
+            longer = starts[classes > i]
+            cut = _beginnings(longer[:: len(longer) // _STARTS + 1].tolist(), int(_LENGTHS[i - 1]) + 1 if i else 1, int(_LENGTHS[i]))
+            near = np.concatenate([near, (model.vectors(cut) @ model.centroids.T).max(axis=1)])
         # Half of what nearly all training texts of this length reach; shorter classes never ask for more.
-        near = own[np.searchsorted(_LENGTHS, sizes) == i]
-        model.lowest[i] = np.quantile(near, 0.01) / 2 if len(near) >= 20 else 0.0
+        # Longer texts are nearer to their centroid, so a class without enough texts can ask for what the one before does.
+        if len(near) >= _CLASS_TEXTS or i == 0:
+            model.lowest[i] = np.quantile(near if len(near) else own, 0.01) / 2
+        else:
+            model.lowest[i] = model.lowest[i - 1]
     model.lowest = np.minimum.accumulate(model.lowest[::-1])[::-1]
     return model
 
@@ -138,12 +164,13 @@ def train(docs: DataFrame, key: str = "doc_id", column: str = "text", language:
         for batch in batches:
             found = [letter_groups(text.as_py()) for text in batch]
             counts = pa.array([counts.tobytes() for counts, _ in found], pa.binary())
-            yield pa.StructArray.from_arrays([counts, pa.array([n for _, n in found], pa.int64())], ["counts", "letters"])
+            starts = pa.array([(text.as_py() or "")[:_START_CHARS] for text in batch], pa.string())
+            yield pa.StructArray.from_arrays([counts, pa.array([n for _, n in found], pa.int64()), starts], ["counts", "letters", "start"])
 
-    found = add_columns(sample, run, "counts binary, letters bigint", column).filter("letters > 0")
-    table = found.select("_language", "letters", "counts").toPandas().sort_values(["_language", "letters", "counts"])
+    found = add_columns(sample, run, "counts binary, letters bigint, start string", column).filter("letters > 0")
+    table = found.select("_language", "letters", "counts", "start").toPandas().sort_values(["_language", "letters", "counts", "start"])
     counts = np.frombuffer(b"".join(table["counts"]), np.float32).reshape(-1, _BUCKETS)
-    return fit_centroids(counts, table["letters"].to_numpy(np.int64), table["_language"].to_numpy(str))
+    return fit_centroids(counts, table["letters"].to_numpy(np.int64), table["_language"].to_numpy(str), table["start"].to_numpy(object))
 
 
 def with_languages(docs: DataFrame, model: CentroidModel, column: str = "text") -> DataFrame:

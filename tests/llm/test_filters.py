@@ -193,6 +193,19 @@ def test_language_of_held_out_documents(spark):
     assert found["rejected"].mean() < 0.01
 
 
+@pytest.mark.parametrize(("size", "longest"), [("sf0.01", 1_000_000), ("sf0.1", 1_000_000), ("sf0.1", 700)])
+def test_texts_in_an_unlearned_language_are_rejected(spark, size, longest):
+    docs = table(spark, "documents", size)
+    model = language_id.train(docs.filter(F.length("text") < longest))
+    # Made-up prose in a language that the tables do not have.
+    short = "Река поднялась ночью, мельница стояла."
+    long = "Река поднялась ночью, и мельница стояла; никто не видел такой высокой воды. К полудню дорога исчезла под водой. " * 15
+    assert model.predict([short, short * 3, long[:500], long])[2] == [True] * 4
+    own = [row[0] for row in docs.filter("length(text) > 400").select("text").limit(200).collect()]
+    for length in (40, 150, 400):
+        assert np.mean(model.predict([text[:length] for text in own])[2]) < 0.03
+
+
 def test_odd_rows_have_defined_results(spark):
     rows = [(1, None, "en"), (2, "", "en"), (3, "123 ... !", None), (4, "один два три", None), (4, "один два три", None), (5, "the cat and the dog " * 5000, "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
