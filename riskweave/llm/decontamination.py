@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import batched, repeat
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +23,9 @@ from riskweave.llm.frames import add_columns
 SEED_WORDS = 4
 MIN_SIMILARITY = 0.8
 
-# Items are handled in blocks of this many, each broadcast on its own, so the benchmark may have any size.
-BLOCK_ITEMS = 20_000
+# Items are handled in blocks of at most this many items and characters, each broadcast on its own, so the benchmark
+# may have any size. A longer item is a block of its own.
+BLOCK_ITEMS, BLOCK_CHARS = 20_000, 8_000_000
 
 # Costs of a changed, added or missing word; an equal word earns 1.
 _CHANGED, _GAP = 0.25, 0.25
@@ -133,6 +134,19 @@ def similarity(item: np.ndarray, window: np.ndarray) -> float:
     return best / len(item)
 
 
+def item_blocks(items: Iterator[tuple[int, str]]) -> Iterator[list[tuple[int, str]]]:
+    """``items`` in blocks that are small enough to broadcast."""
+    block, chars = [], 0
+    for item in items:
+        if block and (len(block) == BLOCK_ITEMS or chars + len(item[1]) > BLOCK_CHARS):
+            yield block
+            block, chars = [], 0
+        block.append(item)
+        chars += len(item[1])
+    if block:
+        yield block
+
+
 def with_leaks(
     docs: DataFrame, benchmark: DataFrame, column: str = "text", min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
@@ -145,7 +159,7 @@ def with_leaks(
     """
     items = ((row[0], row[1]) for row in benchmark.select("item_id", "text").dropna().distinct().toLocalIterator())
     out = docs.withColumn("leaks", F.expr("CAST(array() AS array<struct<item_id:bigint,similarity:double,first_word:bigint>>)"))
-    for block in batched(items, BLOCK_ITEMS):
+    for block in item_blocks(items):
         index = BenchmarkIndex(sorted(block))
         found = add_columns(out.withColumnRenamed("leaks", "_earlier"), _leak_finder(docs, index, min_similarity), SCHEMA, column)
         out = found.withColumn("leaks", F.concat("_earlier", "leaks")).drop("_earlier")
