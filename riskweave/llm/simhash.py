@@ -163,23 +163,30 @@ def near_duplicate_groups(
     like any other. Rows with a NULL key belong to groups too, but never name
     one; a group without any key has a NULL ``component_id``. Repeated rows stay.
     """
-    marked = cut_lineage(fingerprints(docs.select(key, column), column, shingle_words).select(key, "simhash"))
+    return _grouped(docs.select(key, column), key, column, shingle_words, max_distance).select(key, "simhash", "component_id")
+
+
+def _grouped(
+    docs: DataFrame, key: str, column: str, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """``docs`` without ``column``, with ``simhash`` and ``component_id``."""
+    marked = cut_lineage(fingerprints(docs, column, shingle_words).drop(column))
     groups = cut_lineage(marked.groupBy("simhash").agg(F.min(key).alias("first_key")))
     roots = smallest_in_component(fingerprint_links(groups.select("simhash"), max_distance))
     rooted = groups.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left")
     rooted = rooted.select("simhash", "first_key", F.coalesce("root", "simhash").alias("root"))
     names = rooted.groupBy("root").agg(F.min("first_key").alias("component_id"))
-    return marked.join(rooted.join(names, "root").select("simhash", "component_id"), "simhash").select(
-        key, "simhash", "component_id"
-    )
+    return marked.join(rooted.join(names, "root").select("simhash", "component_id"), "simhash")
 
 
 def one_per_group(docs: DataFrame, key: str = "doc_id", column: str = "text", **settings: int) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest key.
 
     Rows without a key cannot stand for a group; they stay unless another row
-    has the same text. Of repeated rows, one stays.
+    has the same text. Of repeated rows, one stays. Different texts may share a
+    key; each is judged in its own group.
     """
-    groups = near_duplicate_groups(docs, key, column, **settings)
-    others = groups.filter(F.col(key) != F.col("component_id")).select(key).distinct()
-    return docs.join(others, key, "left_anti").dropDuplicates([key, column])
+    marked = docs.withColumn("_text_hash", F.xxhash64(column))
+    groups = _grouped(marked.select(key, column, "_text_hash"), key, column, **settings)
+    others = groups.filter(F.col(key) != F.col("component_id")).select(key, "_text_hash").distinct()
+    return marked.join(others, [key, "_text_hash"], "left_anti").select(docs.columns).dropDuplicates([key, column])
