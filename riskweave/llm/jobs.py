@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskweave.llm import bpe, decontamination, html_text, language_id, quality_model, quality_rules, simhash, token_files
+from riskweave.llm import bpe, decontamination, html_text, language_id, quality_model, quality_rules, simhash
+from riskweave.llm import source_divergence as divergence
 from riskweave.llm import token_counts as counts
+from riskweave.llm import token_files, web_archive
 from riskweave.llm.frames import in_fold
 from riskweave.llm.url_filter import HostRule
 from riskweave.llm.url_filter import with_verdicts as with_url_verdicts
@@ -123,3 +125,16 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     judged = quality_rules.with_verdicts(docs, quality_rules.train(docs, _table(spark, sf_dir, "labels")))
     counted = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return judged.select("doc_id", *counted, "base_failed", "kept", "failed_rule")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to a web archive, look each up in it by its URL, and return what the archive holds."""
+    pages, path = _table(spark, sf_dir, "pages"), scratch_path(spark, "web-archive")
+    web_archive.write_archive(pages, path)
+    found = web_archive.read_records(spark, path, pages, with_payload=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def source_divergence(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that set each source apart."""
+    return divergence.source_divergence(_table(spark, sf_dir, "documents"))
