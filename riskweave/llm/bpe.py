@@ -37,8 +37,8 @@ _PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 # White space that splitting at single spaces and line feeds does not treat as the pattern above does.
 _UNUSUAL = re.compile(r"[\x00-\x09\x0b-\x1f\x7f-\xa0\u1680\u180e\u2000-\u200f\u2028-\u202f\u205f-\u206f\u3000\ufeff]|[ \n]{2}|[ \n]\Z")
 
-# Units and words remembered by a worker; each memory is emptied when it is full.
-REMEMBERED = 400_000
+# Units and words remembered by a worker, and how long they may be; each memory is emptied when it is full.
+REMEMBERED, REMEMBERED_CHARS = 400_000, 100
 
 # Characters of text that are cut into words at once, and bytes from which a word is merged with a queue.
 SLICE_CHARS = 2_000_000
@@ -117,9 +117,12 @@ class _Tables:
         units = [self._cut(text) for text in texts]
         if len(self._units) >= REMEMBERED:
             self._units.clear()
-        if new := set(chain.from_iterable(units)).difference(self._units):
+        new = set(chain.from_iterable(units)).difference(self._units)
+        if new:
             self._learn(new)
-        return [b"".join(map(self._units.__getitem__, each)) for each in units]
+        encoded = [b"".join(map(self._units.__getitem__, each)) for each in units]
+        _forget_long(self._units, new)
+        return encoded
 
     def _cut(self, text: str) -> list[str]:
         """Units that are encoded independently: each starts at a space or line feed after a visible character.
@@ -140,6 +143,7 @@ class _Tables:
         self._words.update(zip(new, self._encode_words([word.encode() for word in new]), strict=True))
         for unit, each in pieces.items():
             self._units[unit] = b"".join(self._words[x] if isinstance(x, str) else x for x in each)
+        _forget_long(self._words, new)
 
     def _pieces(self, unit: str) -> list[str | bytes]:
         if self._plain_units and (plain := _PLAIN.fullmatch(unit)):
@@ -241,6 +245,13 @@ class _Tables:
         return [i for i in ids if i >= 0]
 
 
+def _forget_long(memory: dict[str, bytes], new: Iterable[str]) -> None:
+    """Drop those of the ``new`` entries that are too long to be remembered."""
+    for text in new:
+        if len(text) > REMEMBERED_CHARS:
+            del memory[text]
+
+
 def slices(texts: Iterable[str | None], n_chars: int = SLICE_CHARS) -> Iterator[list[str | None]]:
     """``texts`` in groups of about ``n_chars`` characters, which bounds what is split into words at once."""
     group, size = [], 0

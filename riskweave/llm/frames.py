@@ -51,7 +51,26 @@ def add_columns(df: DataFrame, function: ArrowFunction, schema: str, column: str
     kept = [F.col(f"`{c}`") for c in df.columns if c.lower() not in new]
     # Called non-deterministic, the function runs once even if a later filter uses its result.
     result = F.arrow_udf(function, fields).asNondeterministic()(F.col(f"`{column}`").cast("string"))
-    return df.select(*kept, result.alias("_result")).select(*kept, *[F.col(f"_result.{f.name}") for f in fields])
+    name = free_name(df, "result")
+    return df.select(*kept, result.alias(name)).select(*kept, *[F.col(f"{name}.{f.name}") for f in fields])
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name`` with underscores before it, so many that no column of ``df`` is called like it in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
+def keep_where(df: DataFrame, judge: Callable[[DataFrame], DataFrame], accepted: Column, column: str = "text") -> DataFrame:
+    """Rows of ``df`` for which ``accepted`` holds after ``judge`` has added its columns to ``column``; all columns stay as they are.
+
+    The columns of ``df`` are kept aside in one column, so those of ``judge`` can't replace any.
+    """
+    row = "kept_row"
+    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias(row), F.col(f"`{column}`").alias(column))
+    return judge(rows).filter(accepted).select(f"{row}.*")
 
 
 def struct_array(schema: str, columns: list) -> pa.StructArray:

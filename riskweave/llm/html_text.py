@@ -6,13 +6,15 @@ and labels hold little. Both ratios are smoothed over neighbouring paths and
 multiplied; an article or main element raises the score of the paths in it. The
 elements that hold the text of the best paths are the main text, with all their
 headings, lists and tables. Menus, page headers, footers, side bars, notices,
-adverts, forms and comments never count.
+adverts, forms and comments don't count, unless one holds most of the page's running
+text: then it is a wrapper around the page, and only what it holds is judged.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -29,6 +31,7 @@ _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([A-Za-z][^\s/>]*)((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([A-Za-z][^\s/>]*)([^>]*)(?:>|\Z)",
     re.DOTALL,
 )
+_CUT_OFF = re.compile(r"<(?:/?[A-Za-z]|!--)")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -55,6 +58,12 @@ _ASIDE_NAMES = set(
     "search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar".split()
 )
 
+# With one of these before or after them, the same words tell how a page is laid out, as in has-sidebar.
+_STATES = set("has with without no is can enabled disabled open closed active visible hidden".split())
+
+# No page stands in these, however long they are.
+_NEVER_AROUND = {"comment", "comments", "disqus", "replies"}
+
 # Inside the main text, these mark its own heading.
 _HEADER_NAMES = {"header", "masthead"}
 
@@ -68,6 +77,9 @@ _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # A path with less than this share of the mean score, weighted by text, holds no running text.
 _DENSE_SHARE = 0.5
 
+# Running text consists of blocks of at least this many characters.
+_RUNNING_CHARS = 60
+
 # The main element is the innermost one with this share of the running text.
 _MAIN_SHARE = 0.9
 
@@ -75,8 +87,8 @@ _MAIN_SHARE = 0.9
 @dataclass(slots=True)
 class _Open:
     tag: str
-    path: str
-    is_aside: bool
+    path: int
+    aside: int
     holder: int
     main: int
     block: str
@@ -84,56 +96,67 @@ class _Open:
 
 @dataclass(slots=True)
 class _Block:
-    """A block of text with the path and innermost block tag it stands in, and its innermost holder and article (0: none)."""
+    """A block of text with its path and innermost block tag, and the innermost aside, holder and article around it (0: none)."""
 
-    path: str
+    path: int
     tag: str
+    aside: int
     holder: int
     main: int
     text: str
 
 
-def _is_aside(tag: str, attributes: str, in_main: bool) -> bool:
+def _aside_words(tag: str, attributes: str, in_main: bool) -> set[str]:
+    """What marks an element as none of the main text; empty if nothing does."""
     if tag in _ASIDE_TAGS or (tag == "header" and not in_main):
-        return True
+        return {tag}
     if not attributes or tag in ("html", "body") or tag in _MAIN_TAGS:
-        return False
-    names = " ".join(part for found in _NAMES.findall(attributes) for part in found)
-    words = {word.lower() for word in _NAME_PARTS.findall(names)}
-    return bool(words & _ASIDE_NAMES or (words & _HEADER_NAMES and not in_main))
+        return set()
+    marks, found = _ASIDE_NAMES if in_main else _ASIDE_NAMES | _HEADER_NAMES, set()
+    for name in " ".join(part for each in _NAMES.findall(attributes) for part in each).split():
+        words = {word.lower() for word in _NAME_PARTS.findall(name)}
+        if not words & _STATES:
+            found |= words & marks
+    return found
 
 
 def text_blocks(page: str) -> tuple[list[_Block], list[int]]:
-    """Blocks of text in page order, without those in elements that are never main text, and the parent of each holder.
+    """Blocks of text in page order, without those that are never main text, and the parent of each holder.
 
     Holders are numbered in page order from 1; 0 is the page.
     """
-    root = _Open("", "", False, 0, 0, "")
-    stack, pieces, blocks, parents, at, size = [root], [], [], [0], 0, len(page)
+    root = _Open("", 0, 0, 0, 0, "")
+    stack, n_open, pieces, blocks = [root], Counter(), [], []
+    parents, asides, is_comment, paths = [0], [0], [False], {}
+    at, size, last_end = 0, len(page), page.rfind(">")
 
     def end_block() -> None:
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
                 inner = stack[-1]
-                blocks.append(_Block(inner.path, inner.block, inner.holder, inner.main, text))
+                blocks.append(_Block(inner.path, inner.block, inner.aside, inner.holder, inner.main, text))
             pieces.clear()
 
     def close(tags: set[str], limits: set[str]) -> None:
         """Close the innermost open element of ``tags`` with all inside it, unless one of ``limits`` lies between."""
+        if not any(n_open[tag] for tag in tags):
+            return
         for i in range(len(stack) - 1, 0, -1):
             if stack[i].tag in tags:
+                n_open.subtract(each.tag for each in stack[i:])
                 del stack[i:]
                 return
             if stack[i].tag in limits:
                 return
 
     while at < size:
-        found = _MARKUP.search(page, at)
+        # After the last end of a tag there is only text, up to a tag that is cut off.
+        found = _MARKUP.search(page, at) if at <= last_end else _CUT_OFF.search(page, at)
         upto = found.start() if found else size
-        if upto > at and not stack[-1].is_aside:
+        if upto > at:
             pieces.append(html.unescape(page[at:upto]))
-        if not found:
+        if not found or at > last_end:
             break
         at = found.end()
         tag = (found[2] or found[5] or "").lower()
@@ -145,6 +168,8 @@ def text_blocks(page: str) -> tuple[list[_Block], list[int]]:
         elif tag == "br":
             pieces.append("\n")
         if closing:
+            if tag in _ASIDE_TAGS:
+                end_block()
             close({tag}, set() if tag in _BLOCKS else _BLOCKS)
             continue
         if tag in _RAW:
@@ -157,15 +182,43 @@ def text_blocks(page: str) -> tuple[list[_Block], list[int]]:
             close({"p"}, _BLOCKS)
             close(_CLOSES.get(tag, set()), {"ul", "ol", "dl", "table"})
         parent = stack[-1]
-        is_aside = parent.is_aside or _is_aside(tag, attributes, parent.main > 0)
-        holder, main = parent.holder, parent.main
+        aside, holder, main = parent.aside, parent.holder, parent.main
+        if words := _aside_words(tag, attributes, main > 0):
+            end_block()
+            asides.append(aside)
+            is_comment.append(bool(words & _NEVER_AROUND))
+            aside = len(asides) - 1
         if tag in _HOLDERS:
             parents.append(holder)
             holder = len(parents) - 1
             main = holder if tag in _MAIN_TAGS else main
-        stack.append(_Open(tag, f"{parent.path}/{tag}", is_aside, holder, main, tag if tag in _BLOCKS else parent.block))
+        path = paths.setdefault((parent.path, tag), len(paths) + 1)
+        stack.append(_Open(tag, path, aside, holder, main, tag if tag in _BLOCKS else parent.block))
+        n_open[tag] += 1
     end_block()
-    return blocks, parents
+    left_out = _left_out(blocks, asides, is_comment)
+    return [block for block in blocks if not left_out[block.aside]], parents
+
+
+def _left_out(blocks: list[_Block], asides: list[int], is_comment: list[bool]) -> list[bool]:
+    """Whether the text right in each aside is left out; asides around the page itself are kept.
+
+    Such an aside holds most of the running text, in several blocks, and all articles.
+    """
+    chars, n_running, n_main = [0] * len(asides), [0] * len(asides), [0] * len(asides)
+    for block in blocks:
+        if len(block.text) >= _RUNNING_CHARS:
+            chars[block.aside] += len(block.text)
+            n_running[block.aside] += 1
+        n_main[block.aside] += block.main > 0
+    for i in range(len(asides) - 1, 0, -1):
+        for total in (chars, n_running, n_main):
+            total[asides[i]] += total[i]
+    out = [False] * len(asides)
+    for i in range(1, len(asides)):
+        is_around = 2 * chars[i] > chars[0] and n_running[i] > 1 and n_main[i] == n_main[0]
+        out[i] = out[asides[i]] or is_comment[i] or not is_around
+    return out
 
 
 def path_scores(blocks: list[_Block]) -> np.ndarray:

@@ -1,7 +1,8 @@
 """URL filtering by given host rules and by token combinations mined from judged URLs.
 
 Host rules judge the URLs that they fit. These URLs are also the labels from
-which Spark's FP-growth mines combinations of URL tokens that go with a block.
+which Spark's FP-growth mines combinations of URL tokens that go with a block. The
+words of the rule that judged a URL say nothing new, so they are left out before.
 The remaining URLs are judged by the mined combinations, which are looked up in
 an inverted index from a token to its combinations.
 """
@@ -55,9 +56,9 @@ def _by_longest_rule(rules: list[HostRule], value) -> Column:
     return out
 
 
-def url_tokens() -> Column:
-    """Distinct words of host and path, without numbers."""
-    words = F.split(F.lower(F.concat_ws("/", "host", "path")), r"[^\p{L}\p{N}]+")
+def url_tokens(*columns: str) -> Column:
+    """Distinct words of the given text columns, by default host and path, without numbers."""
+    words = F.split(F.lower(F.concat_ws("/", *(columns or ("host", "path")))), r"[^\p{L}\p{N}]+")
     return F.array_distinct(F.filter(words, lambda w: w.rlike(r"\p{L}")))
 
 
@@ -105,6 +106,6 @@ def with_verdicts(pages: DataFrame, rules: list[HostRule], column: str = "url")
         }
     )
     judged = parsed.filter(F.col("verdict").isNotNull())
-    combinations = mine_blocked_combinations(judged.select(url_tokens().alias("tokens"), (F.col("verdict") == "block").alias("blocked")))
+    combinations = mine_blocked_combinations(judged.select(F.array_except(url_tokens(), url_tokens("rule")).alias("tokens"), (F.col("verdict") == "block").alias("blocked")))
     mined = F.when(has_combination(url_tokens(), combinations), F.lit("block")).otherwise(F.lit("allow"))
     return parsed.withColumn("verdict", F.coalesce("verdict", mined))

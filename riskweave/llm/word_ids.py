@@ -79,7 +79,8 @@ class WordIds(dict):
                 self._parts[""] = b""
             text = part if part.isascii() else "".join(self._characters[b] for b in part.encode())
             ids = b"".join(t.id.to_bytes(4, "little") for t in self._model.tokenize(text))
-            self._parts[part] = ids
+            if len(part) < 100:
+                self._parts[part] = ids
         return ids
 
 

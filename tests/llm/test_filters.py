@@ -1,7 +1,11 @@
 """URL verdicts, page text, document statistics, quality models and language identification."""
 
 import os
+import random
 import re
+import time
+import tracemalloc
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -34,7 +38,7 @@ def test_longest_rule_wins_and_mined_tokens_judge_the_rest(spark):
         "http://x.www.example.com/en/": ("www.example.com/en/", "allow"),
         "http://notexample.com/en/": ("com/", "allow"),
         "http://b.net/es/": ("net/es/", "block"),
-        "http://q.net/es": (None, "block"),  # all judged hosts of net are blocked
+        "http://q.net/es": (None, "allow"),  # net and es are the rule's own words, which teach nothing
         "http://q.com": (None, "allow"),
     }
     # Made-up spam hosts that the rules block, and one that only shares its words with them.
@@ -46,10 +50,25 @@ def test_longest_rule_wins_and_mined_tokens_judge_the_rest(spark):
     assert url_filter.with_verdicts(pages.limit(0), rules).count() == 0
 
 
+def test_mined_combinations_equal_a_plain_count(spark):
+    # Made-up tokens; a and b together, and c alone, go with a block.
+    r = random.Random(2)
+    baskets = [sorted(r.sample("abcdef", r.randint(0, 4))) for _ in range(400)]
+    judged = [(tokens, "c" in tokens or {"a", "b"} <= set(tokens)) for tokens in baskets]
+    expected = []
+    for size in (1, 2, 3):
+        for found in map(set, combinations("abcdef", size)):
+            labels = [blocked for tokens, blocked in judged if found <= set(tokens)]
+            if sum(labels) >= 0.05 * len(judged) and sum(labels) >= 0.95 * len(labels) and not any(e <= found for e in expected):
+                expected.append(found)
+    mined = url_filter.mine_blocked_combinations(spark.createDataFrame(judged, "tokens array<string>, blocked boolean"), 0.05, 0.95)
+    assert mined == [sorted(tokens) for tokens in expected] == [["c"], ["a", "b"]]
+
+
 def test_combinations_are_matched_whole(spark):
-    combinations = [["a", "b"], ["a", "c", "d"], ["e"]]
+    known = [["a", "b"], ["a", "c", "d"], ["e"]]
     rows = [(t.split(),) for t in ("a", "b a", "c a", "d x c a", "x e", "")]
-    found = spark.createDataFrame(rows, "t array<string>").select(url_filter.has_combination(F.col("t"), combinations)).collect()
+    found = spark.createDataFrame(rows, "t array<string>").select(url_filter.has_combination(F.col("t"), known)).collect()
     assert [row[0] for row in found] == [False, True, False, True, True, False]
 
 
@@ -101,6 +120,32 @@ def test_main_text_of_pages_built_from_divs(body, expected):
     assert html_text.main_text(PAGE % body).split("\n") == expected
 
 
+@pytest.mark.parametrize(
+    "around",
+    [
+        "<div class='content has-sidebar'>%s</div>",
+        "<div class='search-enabled'>%s<div class='sidebar'>Side</div></div>",
+        "<form action='/'>%s<button>Go</button></form>",
+        "<form><div class='menu'><div>%s</div></div></form>",
+        "%s<div id='comments'>" + f"<p>I saw it too. {PROSE}</p>" * 9 + "</div>",
+    ],
+)
+def test_wrappers_do_not_hide_the_page(around):
+    for page in (f"<article><h1>High water</h1>{PARAGRAPH * 2}</article>", f"<div><h1>High water</h1>{PARAGRAPH * 2}</div>"):
+        assert html_text.main_text(PAGE % (around % page)).split("\n") == ["High water", LINES, LINES]
+
+
+@pytest.mark.parametrize("page", ["<div>" * 100_000 + "text", "<!x" * 350_000, "<span>" * 100_000 + "<div></section></b>" * 20_000])
+def test_markup_without_end_takes_little_time_and_memory(page):
+    tracemalloc.start()
+    start = time.process_time()
+    html_text.main_text(page)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert time.process_time() - start < 20  # tracing memory takes most of it
+    assert peak < 200_000_000
+
+
 def test_main_text_of_odd_pages(spark):
     pages = spark.createDataFrame([(1, None), (2, ""), (3, "just text"), (3, "just text"), (4, "<" * 50000)], "page_id long, html string")
     found = html_text.with_main_text(pages).orderBy("page_id").collect()

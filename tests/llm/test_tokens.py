@@ -156,3 +156,15 @@ def test_token_files_of_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_token_files(docs, tokenizer_file(jobs.WORD_VOCABULARY), path)
     assert token_files.read_token_files(spark, path).count() == 0
+
+
+def test_long_units_are_not_remembered():
+    """Texts with blank lines are encoded as a whole; a worker must not keep them."""
+    content = tokenizer_file("byte_bpe_50k.json")
+    encoder, library = bpe.ByteBpe(content), Tokenizer.from_str(content)
+    for i in range(20):
+        texts = ["\n\n".join(f"word {i}-{j}-{k} " + "x" * k for k in range(150)) for j in range(5)] * 2 + ["short one", "y" * 5000]
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)]
+        assert found == [library.encode(text, add_special_tokens=False).ids for text in texts]
+    for memory in (encoder._tables._units, encoder._tables._words):
+        assert max(map(len, memory)) <= bpe.REMEMBERED_CHARS
