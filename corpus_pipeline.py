@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskweave.llm import bpe, decontamination, jobs, language_id, quality_model, simhash
+from riskweave.llm.frames import keep_where
 from riskweave.llm.word_ids import tokenizer_file
 from riskweave.session import scratch_path
 
@@ -20,15 +21,14 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that are close to a language of the corpus; texts without a letter go."""
-    found = language_id.with_languages(docs.select("*", F.col("text").alias("_text")), language_id.train(docs), "_text")
-    return found.filter(~F.col("rejected")).select(docs.columns)
+    model = language_id.train(docs)
+    return keep_where(docs, lambda rows: language_id.with_languages(rows, model), ~F.col("rejected"))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts, after training it on the labelled ones."""
     model = quality_model.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = quality_model.with_scores(docs, model)
-    return scored.filter(F.col("score") >= quality_model.ACCEPTED_SCORE).select(docs.columns)
+    return keep_where(docs, lambda rows: quality_model.with_scores(rows, model), F.col("score") >= quality_model.ACCEPTED_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,8 +38,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a copy of a benchmark item."""
-    found = decontamination.with_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.filter(F.size("leaks") == 0).select(docs.columns)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return keep_where(docs, lambda rows: decontamination.with_leaks(rows, benchmark), F.size("leaks") == 0)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ from riskweave.sources.tables import (
 # Gap, in seconds, within which a repeat of an action is a burst duplicate.
 BURST_GAP_SECONDS = 5 * 60 * 60
 
+SECONDS_PER_HOUR = 60 * 60
+
 # Fields of the action key besides the UTC day; the device is deliberately left out.
 ACTION_FIELDS = ("partnercode", "accountmobile", "idnumber", "eventtype")
 
@@ -84,19 +86,22 @@ def burst_dedup(events: DataFrame, key: str, gap_seconds: int = BURST_GAP_SECOND
     the UTC day in the action key restarts bursts at midnight. Because the last
     seen time moves on every event, a single ``lag`` is exact.
 
-    The window partitions by the owner and the whole action key, so one very
-    active entity is spread over many tasks by day, partner and type.
+    The ``lag`` runs within each hour of an action, and the first event of an hour
+    takes the last time of the nearest earlier hour. So one action that repeats
+    without end is spread over tasks too.
     """
-    parts = action_key_columns()
-    keyed = events.select("*", *parts)
-    w = Window.partitionBy(key, "_pc", "_day", "_mob", "_idn", "_type").orderBy(
+    keyed = events.select("*", *action_key_columns(), F.floor(F.col("event_s") / SECONDS_PER_HOUR).alias("_hour"))
+    action = [key, "_pc", "_day", "_mob", "_idn", "_type"]
+    in_hour = Window.partitionBy(*action, "_hour").orderBy(
         "eventoccurtime", "seq", "deviceid", "accountemail", "qqnumber", "contact_mobile"
     )
-    prev = F.lag("event_s").over(w)
-    kept = keyed.withColumn("_prev", prev).filter(
-        F.col("_prev").isNull() | (F.col("event_s") - F.col("_prev") > F.lit(gap_seconds))
-    )
-    return kept.drop("_prev", "_pc", "_day", "_mob", "_idn", "_type")
+    last = keyed.groupBy(*action, "_hour").agg(F.max("event_s").alias("_last"))
+    earlier = last.withColumn("_earlier", F.lag("_last").over(Window.partitionBy(*action).orderBy("_hour")))
+    earlier = earlier.filter(F.col("_earlier").isNotNull()).drop("_last").withColumnsRenamed({c: f"_e{c}" for c in [*action, "_hour"]})
+    same_hour = [F.col(f"_e{key}").eqNullSafe(F.col(key)), *[F.col(f"_e{c}") == F.col(c) for c in [*action[1:], "_hour"]]]
+    found = keyed.withColumn("_lag", F.lag("event_s").over(in_hour)).join(earlier, same_hour, "left")
+    prev = F.coalesce("_lag", "_earlier")
+    return found.filter(prev.isNull() | (F.col("event_s") - prev > F.lit(gap_seconds))).select(events.columns)
 
 
 def kept_history_events(history: DataFrame, spec: HistorySpec, gap_seconds: int = BURST_GAP_SECONDS) -> DataFrame:

@@ -9,19 +9,19 @@ descending, then text ascending, and the first ``max_links`` are kept per
 application.
 
 Events are pre-aggregated to (key, neighbour, second) before they meet the
-applications, and the point-in-time condition is part of the join, so Spark
-plans a keyed join with a range filter rather than a nested loop.
+applications, and these meet only the events of their own time bucket (see
+``riskweave.operators.running_counts``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskweave.functions.text import contact_numbers, non_empty
 from riskweave.functions.times import SECONDS_PER_DAY, apply_seconds
 from riskweave.operators.events import valid_events
-from riskweave.session import cut_lineage
+from riskweave.operators.running_counts import counts_at, top_at, top_rows
 from riskweave.sources.tables import APPLY_TS_SQL, CONTACTS_SQL, VALID_ID_EVENTS_SQL, VALID_MOBILE_EVENTS_SQL
 
 DEFAULT_LINK_FIELD = "accountmobile"
@@ -58,13 +58,12 @@ def _application_times(apps: DataFrame, key: str) -> DataFrame:
     return apps.filter(F.col("apply_s").isNotNull()).select(key, "apply_s").distinct()
 
 
-def _direct_counts(times: DataFrame, inc: DataFrame, key: str, lookback_seconds: int | None) -> DataFrame:
-    """Counts per (key, apply_s, neighbour) by joining each application time to its key's increments."""
-    cond = (times[key] == inc[key]) & (inc["event_s"] <= times["apply_s"])
-    if lookback_seconds is not None:
-        cond = cond & (times["apply_s"] - inc["event_s"] < F.lit(lookback_seconds))
-    joined = times.join(inc, cond, "inner").select(times[key], "apply_s", "neighbour", "n")
-    return joined.groupBy(key, "apply_s", "neighbour").agg(F.sum("n").cast("bigint").alias("link_count"))
+def _steps(events: DataFrame, key: str, link_field: str, lookback_seconds: int | None) -> DataFrame:
+    """Link increments; with a look-back, each is taken back when it leaves the look-back."""
+    inc = link_increments(events, key, link_field)
+    if lookback_seconds is None:
+        return inc
+    return inc.unionByName(inc.withColumns({"event_s": F.col("event_s") + lookback_seconds, "n": -F.col("n")}))
 
 
 def link_counts(
@@ -81,112 +80,10 @@ def link_counts(
     those with ``0 <= A - s < lookback_seconds``.
     """
     apps = link_applications(applications, key_column, key)
-    counts = _direct_counts(_application_times(apps, key), link_increments(events, key, link_field), key, lookback_seconds)
+    counts = counts_at(_application_times(apps, key), _steps(events, key, link_field, lookback_seconds), key)
     return apps.join(counts, [key, "apply_s"], "inner").select(key, "apply_dt", "neighbour", "link_count")
 
 
-def _rank(df: DataFrame, partition: list[str], max_links: int, count: str = "link_count") -> DataFrame:
-    """Keep the ``max_links`` first rows per partition by count descending, then neighbour text.
-
-    The rank filter is planned as a group limit, so each task keeps only its
-    local top rows before the shuffle.
-    """
-    w = Window.partitionBy(*partition).orderBy(F.col(count).desc(), F.col("neighbour").asc())
-    ranked = df.withColumn("link_rank", F.row_number().over(w).cast("int"))
-    return ranked.filter(F.col("link_rank") <= max_links)
-
-
-def rank_links(counts: DataFrame, key: str, max_links: int = MAX_LINKS) -> DataFrame:
-    """Top ``max_links`` neighbours per application by count descending, then text ascending."""
-    return _rank(counts, [key, "apply_dt"], max_links)
-
-
-# Keys with at least this many distinct application times take the levelled top-k.
-# The direct join costs applications x increments of a key; the levelled path
-# costs a few dozen passes over them, so it pays off from a few dozen applications.
-HOT_KEY_APPLICATIONS = 64
-
-# Nested time buckets of the levelled top-k, coarse to fine, in seconds. Each is
-# a power of two so that every bucket lies inside one bucket of the level above.
-LEVEL_BUCKETS = (1 << 25, 1 << 22, 1 << 19, 1 << 16, 1 << 13, 1 << 10)
-
-# Time bucket of the split running counts.
-RUNNING_COUNT_BUCKET = SECONDS_PER_DAY
-
-
-def running_counts(inc: DataFrame, key: str, bucket_seconds: int = RUNNING_COUNT_BUCKET) -> DataFrame:
-    """Add ``cum``: each neighbour's link count up to and including each of its increments.
-
-    The running sum is split by time bucket (a window within each bucket plus
-    an offset from the totals of earlier buckets), so one neighbour with very
-    many increments is spread over many tasks.
-    """
-    b = F.floor(F.col("event_s") / bucket_seconds)
-    rows = inc.withColumn("_b", b)
-    within = Window.partitionBy(key, "neighbour", "_b").orderBy("event_s").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    summed = rows.withColumn("_within", F.sum("n").over(within))
-    totals = rows.groupBy(key, "neighbour", "_b").agg(F.sum("n").alias("_tot"))
-    before = Window.partitionBy(key, "neighbour").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(key, "neighbour", "_b", F.coalesce(F.sum("_tot").over(before), F.lit(0)).alias("_off"))
-    joined = summed.join(offsets, [key, "neighbour", "_b"])
-    return joined.select(key, "neighbour", "event_s", "n", (F.col("_within") + F.col("_off")).cast("bigint").alias("cum"))
-
-
-def _floor_to(c: Column, size: int) -> Column:
-    return (F.floor(c / size) * size).cast("bigint")
-
-
-def levelled_top_links(
-    times: DataFrame,
-    inc: DataFrame,
-    key: str,
-    max_links: int = MAX_LINKS,
-    levels: tuple[int, ...] = LEVEL_BUCKETS,
-) -> DataFrame:
-    """Exact top neighbours at each (key, apply_s) without joining every application to every increment.
-
-    Counts only grow with time, so a neighbour outside the top at time ``p``
-    that gains nothing in ``(p, A]`` cannot be in the top at ``A``: the top at
-    ``A`` lies within the top at ``p`` plus the neighbours active between. The
-    top is therefore computed at bucket boundaries from coarse to fine: each
-    level takes the top at its parent boundary and the neighbours active since,
-    with exact counts read from each neighbour's running count; the last level
-    does the same for the applications themselves. Each level joins a boundary
-    only to the increments of its own parent bucket, so the work per level
-    grows with the bucket sizes, not with applications times increments.
-    Output: key, apply_s, neighbour, link_count, link_rank.
-    """
-    counted = cut_lineage(running_counts(inc, key))
-
-    def latest(pairs: DataFrame, at: str) -> DataFrame:
-        return pairs.groupBy(key, at, "neighbour").agg(F.max_by("cum", "event_s").alias("c"))
-
-    first = levels[0]
-    bounds = times.select(key, _floor_to(F.col("apply_s"), first).alias("b")).distinct()
-    cond = (bounds[key] == counted[key]) & (counted["event_s"] < bounds["b"])
-    pairs = bounds.join(counted, cond).select(bounds[key], "b", "neighbour", "event_s", "cum")
-    top = _rank(latest(pairs, "b"), [key, "b"], max_links, "c").drop("link_rank")
-    parent = first
-    for size in levels[1:]:
-        bounds = times.select(
-            key, _floor_to(F.col("apply_s"), size).alias("b"), _floor_to(F.col("apply_s"), parent).alias("p")
-        ).distinct()
-        in_parent = counted.withColumn("p", _floor_to(F.col("event_s"), parent))
-        active = latest(bounds.join(in_parent, [key, "p"]).filter(F.col("event_s") < F.col("b")), "b")
-        carried = bounds.join(top.withColumnRenamed("b", "p"), [key, "p"]).select(key, "b", "neighbour", "c")
-        merged = active.unionByName(carried).groupBy(key, "b", "neighbour").agg(F.max("c").alias("c"))
-        top = _rank(merged, [key, "b"], max_links, "c").drop("link_rank")
-        parent = size
-    queries = times.withColumn("p", _floor_to(F.col("apply_s"), parent))
-    in_parent = counted.withColumn("p", _floor_to(F.col("event_s"), parent))
-    active = latest(queries.join(in_parent, [key, "p"]).filter(F.col("event_s") <= F.col("apply_s")), "apply_s")
-    carried = queries.join(top.withColumnRenamed("b", "p"), [key, "p"]).select(key, "apply_s", "neighbour", "c")
-    merged = active.unionByName(carried).groupBy(key, "apply_s", "neighbour").agg(F.max("c").cast("bigint").alias("link_count"))
-    return _rank(merged, [key, "apply_s"], max_links)
-
-
 def top_links(
     applications: DataFrame,
     events: DataFrame,
@@ -196,40 +93,20 @@ def top_links(
     max_links: int = MAX_LINKS,
     lookback_seconds: int | None = None,
     keep_empty: bool = False,
-    hot_key_applications: int | None = HOT_KEY_APPLICATIONS,
 ) -> DataFrame:
     """Ranked neighbours: key, apply_dt, neighbour, link_count, link_rank.
 
-    Keys with fewer than ``hot_key_applications`` distinct application times
-    join each application to the key's increments; keys with more (a phone
-    typed into many applications) take ``levelled_top_links``, which is exact
-    and avoids the applications x increments product. The look-back variant
-    has no monotone counts and always joins directly. With ``keep_empty`` an
-    application without any neighbour keeps one row with NULL neighbour,
-    count and rank.
+    Neighbours are ranked by count descending, then text ascending. With a
+    look-back, counts can fall, so all neighbours of an application are counted
+    before they are ranked. With ``keep_empty`` an application without any
+    neighbour keeps one row with NULL neighbour, count and rank.
     """
     apps = link_applications(applications, key_column, key)
-    times = _application_times(apps, key)
-    inc = link_increments(events, key, link_field)
-    hot = None
-    if lookback_seconds is None and hot_key_applications is not None:
-        hot = times.groupBy(key).agg(F.count(F.lit(1)).alias("_q")).filter(
-            F.col("_q") >= hot_key_applications
-        ).select(key)
-        if hot.limit(1).count() == 0:
-            hot = None
-    if hot is None:
-        ranked = _rank(_direct_counts(times, inc, key, lookback_seconds), [key, "apply_s"], max_links)
+    times, steps = _application_times(apps, key), _steps(events, key, link_field, lookback_seconds)
+    if lookback_seconds is None:
+        ranked = top_at(times, steps, key, max_links)
     else:
-        cold_ranked = _rank(
-            _direct_counts(times.join(hot, key, "left_anti"), inc.join(hot, key, "left_anti"), key, None),
-            [key, "apply_s"],
-            max_links,
-        )
-        hot_ranked = levelled_top_links(
-            times.join(hot, key, "left_semi"), inc.join(hot, key, "left_semi"), key, max_links
-        )
-        ranked = cold_ranked.unionByName(hot_ranked)
+        ranked = top_rows(counts_at(times, steps, key), [key, "apply_s"], max_links)
     out = apps.join(ranked, [key, "apply_s"], "left" if keep_empty else "inner")
     return out.select(key, "apply_dt", "neighbour", "link_count", "link_rank")
 

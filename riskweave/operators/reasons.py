@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskweave.functions.text import is_integer_text
 from riskweave.session import sized_broadcast
 from riskweave.sources.dictionaries import (
     EVENT_LABELS_SQL,
@@ -166,7 +167,7 @@ def decode_token(token: Column, window_label: Column, event_label: Column) -> Co
         F.when(w0.startswith("mon") & (w2 != "0"), month)
         .when(window_label.isNotNull(), F.concat(window_label, F.lit(LABEL_TIME_WINDOW[0]), e, F.lit(LABEL_TIME_WINDOW[1])))
         .when(
-            (F.length(w0) == 5) & w0.rlike(r"^[+-]?[0-9]+\z") & event_label.isNotNull(),
+            (F.length(w0) == 5) & is_integer_text(w0) & event_label.isNotNull(),
             F.concat(F.lit(LABEL_ALL_TIME[0]), e, F.lit(LABEL_ALL_TIME[1])),
         )
         .otherwise(F.lit(""))

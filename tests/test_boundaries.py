@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from riskweave.functions.times import event_seconds
@@ -69,6 +71,24 @@ def test_bursts(spark):
     assert {k: sorted(v) for k, v in got.items()} == {"a": [0], "b": [0], "c": [0, 18001], "d": [86399, 86400]}
 
 
+def test_bursts_split_by_hour_equal_a_plain_lag(spark):
+    r = random.Random(6)
+    rows = [(r.choice(["a", "a", "a", "b", None]), str(BASE + r.randrange(200_000)) + r.choice(["", "123"]), i, r.choice(["x", None])) for i in range(1500)]
+    rows += [("a", str(BASE + 3600 * i), 2000 + i, "x") for i in range(24)]
+    events = spark.createDataFrame(rows, "id string, eventoccurtime string, seq int, eventtype string")
+    others = ("partnercode", "accountmobile", "idnumber", "deviceid", "accountemail", "qqnumber", "contact_mobile")
+    events = valid_events(events.withColumns({c: F.lit(None).cast("string") for c in others}))
+    for gap in (600, 5000, 18000):
+        expected, last = [], {}
+        for key, text, seq, kind in sorted(rows, key=lambda row: (row[1], row[2])):
+            second = int(text[:10])
+            action = (key, kind, second // 86400)
+            if action not in last or second - last[action] > gap:
+                expected.append(seq)
+            last[action] = second
+        assert sorted(row.seq for row in burst_dedup(events, "id", gap).collect()) == sorted(expected)
+
+
 def test_burst_removal_is_idempotent(spark):
     offs = [0, 100, 20000, 20100, 50000, 90000]
     hist = _history(spark, [("a", [{"eventoccurtime": str(BASE + o), "eventtype": "x"} for o in offs])])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from riskweave.functions.times import apply_seconds
@@ -10,7 +11,7 @@ from riskweave.operators import links as link_ops
 from riskweave.operators import neighbours as neighbour_ops
 from riskweave.operators.events import consolidate_history, kept_history_events
 from riskweave.operators.signatures import signatures
-from riskweave.plans import jobs
+from riskweave.plans import catalog_jobs, jobs
 from riskweave.plans.extraction import StageNames, offline_batch
 from riskweave.sinks.tables import SelfOverwriteError, overwrite_table
 from riskweave.sources.tables import ID_HISTORY, MOBILE_HISTORY
@@ -110,3 +111,22 @@ def test_phone_signature_stage_marks_phones_off_the_edges(spark, tables):
     for r in stage.collect():
         if r.mobile not in on_edges:
             assert r.mob_hash == "null"
+
+
+def test_link_batch_replaces_its_tables_or_leaves_them(spark, tables):
+    for name in ("loan_applications", "id_histories", "mobile_histories"):
+        getattr(tables, name).createOrReplaceTempView(f"batch_{name}")
+    names = ("batch_loan_applications", "batch_id_histories", "batch_mobile_histories", "test_links")
+    counts = []
+    for _ in range(2):
+        found = catalog_jobs.link_batch(spark, *names)
+        counts.append(sorted(map(tuple, found.groupBy("stage").agg(F.count("*"), F.sum("n_events"), F.count_distinct("id", "mobile")).collect())))
+    assert counts[0] == counts[1]
+    assert {stage for stage, *_ in counts[0]} == {"edges", "id_histories", "mobile_histories"}
+    assert spark.table("test_links_edges").count() == link_ops.link_edges(tables.loan_applications, tables.id_events()).count()
+    tables.mobile_histories.drop("mobile_value").createOrReplaceTempView("batch_mobile_histories")
+    for missing in (names, ("no_such_table", *names[1:])):
+        with pytest.raises(AnalysisException):
+            catalog_jobs.link_batch(spark, *missing)
+    left = spark.table("test_links_edges").count(), spark.table("test_links_mobile_histories").count()
+    assert left == tuple(n for stage, n, *_ in counts[0] if stage != "id_histories")

@@ -1,39 +1,80 @@
-"""The levelled top-k of hot keys equals the direct application x increment join."""
+"""Link counts and rankings at application times equal a plain join of all events, whatever the size of a key."""
 
 from __future__ import annotations
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from riskweave.operators import links as link_ops
+from riskweave.operators import links, running_counts
 from riskweave.plans import jobs
 
 from .conftest import assert_same_rows, data_root
 
-SIDES = {
-    "identity": ("value", "id", "accountmobile", "id_events"),
-    "phone": ("mobile", "mobile", "idnumber", "mobile_events"),
-}
+
+def plain_counts(times, steps):
+    """Count of each neighbour at each time by adding up all steps before it."""
+    counts = {}
+    for key, at in times:
+        for owner, neighbour, second, n in steps:
+            if owner == key and second <= at:
+                counts[key, at, neighbour] = counts.get((key, at, neighbour), 0) + n
+    return {k: n for k, n in counts.items() if n > 0}
+
+
+def plain_top(counts, most):
+    by_time = {}
+    for (key, at, neighbour), n in counts.items():
+        by_time.setdefault((key, at), []).append((-n, neighbour))
+    return [(*k, neighbour, -n, i + 1) for k, found in by_time.items() for i, (n, neighbour) in enumerate(sorted(found)[:most])]
+
+
+@pytest.fixture(scope="module")
+def made_up():
+    """Times and steps of a busy key and quiet ones, with ties, steps at the very second of a time, and keys without either."""
+    r = random.Random(4)
+    times = {("busy", r.randrange(5000)) for _ in range(300)} | {(f"k{i}", r.randrange(5000)) for i in range(40)}
+    owners = ["busy"] * 8 + [f"k{i}" for i in range(45)]
+    steps = {(r.choice(owners), f"n{r.randrange(12)}", r.randrange(-50, 5200)): r.randint(1, 3) for _ in range(2500)}
+    return sorted(times), [(*k, n) for k, n in steps.items()]
+
+
+def frames(spark, times, steps):
+    return spark.createDataFrame(times, "k string, apply_s long"), spark.createDataFrame(steps, "k string, neighbour string, event_s long, n long")
+
+
+def test_all_counts(spark, made_up):
+    times, steps = made_up
+    back = steps + [(k, neighbour, second + 700, -n) for k, neighbour, second, n in steps]
+    for each in (steps, back):
+        found = running_counts.counts_at(*frames(spark, times, each), "k", bucket_seconds=256).collect()
+        assert_same_rows(found, [(*k, n) for k, n in plain_counts(times, each).items()])
+
+
+@pytest.mark.parametrize("times_per_level", [2, 7, 1000])
+def test_top_at_every_level(spark, made_up, times_per_level):
+    times, steps = made_up
+    found = running_counts.top_at(*frames(spark, times, steps), "k", 3, (1 << 40, 1024, 128, 16), times_per_level).collect()
+    assert_same_rows(found, plain_top(plain_counts(times, steps), 3))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-@pytest.mark.parametrize("side", sorted(SIDES))
-def test_levelled_top_links_equal_direct_join(spark, folder, side):
-    key_column, key, field, events = SIDES[side]
+def test_levels_do_not_change_the_links(spark, folder, monkeypatch):
     t = jobs.Tables(spark, f"{data_root()}/{folder}")
-    ev = getattr(t, events)()
-    apps = t.loan_applications
-    direct = link_ops.top_links(apps, ev, key_column, key, field, hot_key_applications=None, keep_empty=True)
-    levelled = link_ops.top_links(apps, ev, key_column, key, field, hot_key_applications=1, keep_empty=True)
-    assert_same_rows(levelled.collect(), direct.collect(), f"levelled {side} links on {folder}")
-
-
-def test_levelled_top_links_with_fine_levels_and_few_links(spark):
-    t = jobs.Tables(spark, f"{data_root()}/sf0.01")
-    ev = t.mobile_events()
-    apps = t.loan_applications
-    times = link_ops._application_times(link_ops.link_applications(apps, "mobile", "mobile"), "mobile")
-    inc = link_ops.link_increments(ev, "mobile", "idnumber")
-    levels = (1 << 26, 1 << 21, 1 << 16, 1 << 11, 1 << 6)
-    levelled = link_ops.levelled_top_links(times, inc, "mobile", max_links=3, levels=levels)
-    direct = link_ops._rank(link_ops._direct_counts(times, inc, "mobile", None), ["mobile", "apply_s"], 3)
-    assert_same_rows(levelled.collect(), direct.collect(), "fine levels")
+    times = links._application_times(links.link_applications(t.loan_applications, "mobile", "mobile"), "mobile")
+    steps = links.link_increments(t.mobile_events(), "mobile", "idnumber")
+    direct = times.join(steps, "mobile").filter("event_s <= apply_s").groupBy("mobile", "apply_s", "neighbour").agg(F.sum("n").alias("link_count"))
+    expected = running_counts.top_rows(direct, ["mobile", "apply_s"], 50)
+    for times_per_level in (2, running_counts.TIMES_PER_LEVEL):
+        found = running_counts.top_at(times, steps, "mobile", 50, times_per_level=times_per_level)
+        assert_same_rows(found.collect(), expected.collect(), f"levels of {times_per_level}")
+
+
+def test_planning_runs_no_job(spark):
+    t = jobs.Tables(spark, f"{data_root()}/sf0.001")
+    applications, events = t.loan_applications, t.mobile_events()
+    spark.sparkContext.setJobGroup("planning", "")
+    links.top_links(applications, events, "mobile", "mobile", "idnumber")
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    spark.sparkContext.setJobGroup("", "")
