@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskweave.llm.frames import add_columns, map_batches
+from riskweave.llm.frames import add_columns, free_name, map_batches
 from riskweave.operators.graph import smallest_in_component
 from riskweave.session import cut_lineage
 
@@ -186,7 +186,9 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", column: str = "text", **
     has the same text. Of repeated rows, one stays. Different texts may share a
     key; each is judged in its own group.
     """
-    marked = docs.withColumn("_text_hash", F.xxhash64(column))
-    groups = _grouped(marked.select(key, column, "_text_hash"), key, column, **settings)
-    others = groups.filter(F.col(key) != F.col("component_id")).select(key, "_text_hash").distinct()
-    return marked.join(others, [key, "_text_hash"], "left_anti").select(docs.columns).dropDuplicates([key, column])
+    text_hash = free_name(docs, "text_hash")
+    marked = docs.withColumn(text_hash, F.xxhash64(column))
+    groups = _grouped(marked.select(key, column, text_hash), key, column, **settings)
+    others = groups.filter(F.col(key) != F.col("component_id")).select(key, text_hash).distinct()
+    # The hash among the columns lets the texts stay where the join has put them.
+    return marked.join(others, [key, text_hash], "left_anti").dropDuplicates([key, text_hash, column]).select(docs.columns)
