@@ -20,11 +20,12 @@ from riskweave.operators import keys as key_ops
 from riskweave.operators import links as link_ops
 from riskweave.operators import neighbours as neighbour_ops
 from riskweave.operators import reasons as reason_ops
+from riskweave.operators import reconciliation as reconciliation_ops
 from riskweave.operators import risk as risk_ops
 from riskweave.operators import signatures as signature_ops
 from riskweave.operators import timeline as timeline_ops
 from riskweave.plans import extraction
-from riskweave.session import use_utc
+from riskweave.session import cut_lineage, use_utc
 from riskweave.sinks.tables import overwrite_table, preview, publish
 from riskweave.sources import dictionaries as dict_ops
 from riskweave.sources.tables import ID_HISTORY, MOBILE_HISTORY, applications_scan as scan_applications
@@ -36,6 +37,10 @@ APPLICATION_QUARANTINE = "application_quarantine"
 ID_HISTORY_CONSOLIDATED = "id_history_consolidated"
 MOBILE_HISTORY_CONSOLIDATED = "mobile_history_consolidated"
 SIGNATURE_TABLE = "signature_table"
+ONE_SIDED_EVENTS = "one_sided_events"
+CANONICAL_APPLICATIONS = "canonical_loan_applications"
+CANONICAL_ID_HISTORIES = "canonical_id_histories"
+CANONICAL_MOBILE_HISTORIES = "canonical_mobile_histories"
 
 # Input tables a data folder holds.
 INPUT_TABLES = (
@@ -527,6 +532,24 @@ def key_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_ops.key_crosswalk(t.loan_applications, t.id_histories, t.mobile_histories)
 
 
+def canonical_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write applications and both histories with canonical keys; return how many events each application now meets."""
+    t = Tables(spark, data_dir)
+    return key_ops.matched_history_sizes(
+        publish(key_ops.canonical_applications(t.loan_applications), CANONICAL_APPLICATIONS),
+        publish(key_ops.canonical_history(t.id_histories, ID_HISTORY), CANONICAL_ID_HISTORIES),
+        publish(key_ops.canonical_history(t.mobile_histories, MOBILE_HISTORY), CANONICAL_MOBILE_HISTORIES),
+    )
+
+
+def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per phone, the events that both histories have or only one; the latter are written as a table."""
+    t = Tables(spark, data_dir)
+    events = cut_lineage(reconciliation_ops.phone_events(t.id_histories, t.mobile_histories))
+    publish(reconciliation_ops.one_sided_events(events), ONE_SIDED_EVENTS)
+    return reconciliation_ops.reconciled_phones(events)
+
+
 # Risk scores
 
 
