@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from riskweave.operators import keys, reconciliation
+from riskweave.operators.events import consolidate_history
 from riskweave.plans import jobs
 from riskweave.sources.tables import ID_HISTORY, MOBILE_HISTORY
 
@@ -57,3 +58,12 @@ def test_canonical_tables_stay_as_they_are_in_a_second_run(spark):
         assert once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty()
     apps = spark.table(jobs.CANONICAL_APPLICATIONS)
     assert apps.exceptAll(keys.canonical_applications(apps)).isEmpty()
+
+
+def test_merged_histories_are_not_joined_again(spark):
+    rows = [("1", [{"a": "x"}, None]), ("1", [{"a": "x"}, {"a": "y"}]), ("2", None), ("3", [])]
+    history = spark.createDataFrame(rows, "mobile string, mobile_value array<map<string,string>>")
+    merged = consolidate_history(history, MOBILE_HISTORY)
+    assert "Join" not in merged._jdf.queryExecution().executedPlan().toString()
+    found = {r.mobile: sorted(e["a"] for e in r.mobile_value) for r in merged.collect()}
+    assert found == {"1": ["x", "y"], "2": [], "3": []}
