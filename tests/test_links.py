@@ -78,3 +78,13 @@ def test_planning_runs_no_job(spark):
     links.top_links(applications, events, "mobile", "mobile", "idnumber")
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
     spark.sparkContext.setJobGroup("", "")
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_each_event_gives_both_lookback_steps(spark):
+    events = jobs.Tables(spark, f"{data_root()}/sf0.001").id_events()
+    plan = plan_of(links._steps(events, "id", "accountmobile", links.LINK_LOOKBACK_SECONDS))
+    assert "Union" not in plan  # the events are read once
