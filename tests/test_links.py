@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,5 +87,11 @@ def plan_of(df):
 
 def test_each_event_gives_both_lookback_steps(spark):
     events = jobs.Tables(spark, f"{data_root()}/sf0.001").id_events()
-    plan = plan_of(links._steps(events, "id", "accountmobile", links.LINK_LOOKBACK_SECONDS))
+    plan = plan_of(links._steps(events, "id", "accountmobile", links.LINK_LOOKBACK_SECONDS, store=False))
     assert "Union" not in plan  # the events are read once
+
+
+def test_links_of_one_key_are_counted_by_many_tasks(spark):
+    events = jobs.Tables(spark, f"{data_root()}/sf0.001").mobile_events().repartition("mobile")
+    plan = plan_of(links.link_increments(events, "mobile", "idnumber"))
+    assert re.search(r"hashpartitioning\(mobile#\d+, neighbour#\d+, event_s#\d+", plan)
