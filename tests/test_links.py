@@ -95,3 +95,13 @@ def test_links_of_one_key_are_counted_by_many_tasks(spark):
     events = jobs.Tables(spark, f"{data_root()}/sf0.001").mobile_events().repartition("mobile")
     plan = plan_of(links.link_increments(events, "mobile", "idnumber"))
     assert re.search(r"hashpartitioning\(mobile#\d+, neighbour#\d+, event_s#\d+", plan)
+
+
+def test_histories_are_not_sorted_to_be_chosen(spark):
+    t = jobs.Tables(spark, f"{data_root()}/sf0.001")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = plan_of(t.declared_phone_histories())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
