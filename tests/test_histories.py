@@ -1,9 +1,11 @@
 """Reconciliation of the two histories, and canonical tables, on small made-up rows."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from riskweave.operators import keys, reconciliation
-from riskweave.operators.events import consolidate_history
+from riskweave.operators.events import consolidate_history, kept_history_events
 from riskweave.plans import jobs
 from riskweave.sources.tables import ID_HISTORY, MOBILE_HISTORY
 
@@ -67,3 +69,10 @@ def test_merged_histories_are_not_joined_again(spark):
     assert "Join" not in merged._jdf.queryExecution().executedPlan().toString()
     found = {r.mobile: sorted(e["a"] for e in r.mobile_value) for r in merged.collect()}
     assert found == {"1": ["x", "y"], "2": [], "3": []}
+
+
+def test_events_of_a_busy_phone_are_dealt_by_action(spark):
+    history = spark.createDataFrame([("1", [{"eventoccurtime": "1700000000"}])], f"mobile string, mobile_value {EVENTS}").repartition("mobile")
+    plan = kept_history_events(history, MOBILE_HISTORY)._jdf.queryExecution().executedPlan().toString()
+    lag = plan[plan.index("Window [lag(event_s") :]
+    assert re.search(r"Exchange hashpartitioning\(mobile#\d+, _pc#\d+, _day#\d+L?, _mob#\d+, _idn#\d+, _type#\d+, _hour#\d+", lag)
