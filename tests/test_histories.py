@@ -76,3 +76,12 @@ def test_events_of_a_busy_phone_are_dealt_by_action(spark):
     plan = kept_history_events(history, MOBILE_HISTORY)._jdf.queryExecution().executedPlan().toString()
     lag = plan[plan.index("Window [lag(event_s") :]
     assert re.search(r"Exchange hashpartitioning\(mobile#\d+, _pc#\d+, _day#\d+L?, _mob#\d+, _idn#\d+, _type#\d+, _hour#\d+", lag)
+
+
+def test_bursts_are_found_without_a_table_of_all_events(spark):
+    # Made-up times: a repeat in the same hour, one in the next hour, and one more than five hours later.
+    times = [1700006400, 1700006500, 1700010500, 1700028501]
+    history = spark.createDataFrame([("1", [{"eventoccurtime": str(t)} for t in times])], f"mobile string, mobile_value {EVENTS}")
+    kept = kept_history_events(history, MOBILE_HISTORY)
+    assert "Aggregate" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.event_s for r in kept.collect()) == [times[0], times[3]]
