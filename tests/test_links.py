@@ -105,3 +105,14 @@ def test_histories_are_not_sorted_to_be_chosen(spark):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_repeated_events_are_counted_without_a_table_of_all_links(spark):
+    # Made-up events: two copies and a third event with one of their contacts, all in one second.
+    twice = ("a", "1700000000", "['1', '2']", "2")
+    rows = [twice, twice, ("a", "1700000000", "['1']", None), ("a", "1700000001", None, ""), ("a", "bad", "['1']", "1")]
+    events = spark.createDataFrame(rows, "id string, eventoccurtime string, contact_mobile string, accountmobile string").repartition("id")
+    found = links.link_increments(events, "id")
+    assert "Aggregate" not in found._jdf.queryExecution().executedPlan().toString()
+    totals = found.groupBy("id", "event_s", "neighbour").agg(F.sum("n")).collect()
+    assert sorted(map(tuple, totals)) == [("a", 1700000000, "1", 3), ("a", 1700000000, "2", 4)]
