@@ -85,6 +85,18 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("job", ["declared_edges"])
+def test_more_links_are_counted_by_more_tasks(spark, tmp_path, monkeypatch, job):
+    # A made-up applicant with 60 events, each with a phone of its own.
+    events = [{"eventoccurtime": str(1600000000 + i), "accountmobile": f"{13000000000 + i}", "deviceid": f"d{i}"} for i in range(60)]
+    spark.createDataFrame([("a", "1", "2024-01-01")], "value string, mobile string, test_date string").write.parquet(f"{tmp_path}/loan_applications.parquet")
+    spark.createDataFrame([("a", events)], "id string, id_value array<map<string,string>>").write.parquet(f"{tmp_path}/id_histories.parquet")
+    monkeypatch.setattr(links, "LINKS_PER_TASK", 10)
+    plan = plan_of(getattr(jobs, job)(spark, str(tmp_path)))
+    assert re.search(r"hashpartitioning\(id#\d+, at#\d+L, neighbour#\d+, 7\), REPARTITION_BY_NUM", plan)
+    assert "id_value" not in plan  # the events were read before, once
+
+
 def test_each_event_gives_both_lookback_steps(spark):
     events = jobs.Tables(spark, f"{data_root()}/sf0.001").id_events()
     plan = plan_of(links._steps(events, "id", "accountmobile", links.LINK_LOOKBACK_SECONDS, store=False))
