@@ -85,7 +85,7 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("job", ["declared_edges", "top_links", "entity_links", "entity_links_by_device"])
+@pytest.mark.parametrize("job", ["declared_edges", "top_links", "entity_links", "entity_links_by_device", "link_counts"])
 def test_more_links_are_counted_by_more_tasks(spark, tmp_path, monkeypatch, job):
     # A made-up applicant with 60 events, each with a phone of its own.
     events = [{"eventoccurtime": str(1600000000 + i), "accountmobile": f"{13000000000 + i}", "deviceid": f"d{i}"} for i in range(60)]
