@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from riskweave.operators import keys, reconciliation
 from riskweave.operators.events import consolidate_history, kept_history_events
+from riskweave.operators.signatures import coverage_deltas
 from riskweave.plans import jobs
 from riskweave.sources.tables import ID_HISTORY, MOBILE_HISTORY
 
@@ -85,3 +86,15 @@ def test_bursts_are_found_without_a_table_of_all_events(spark):
     kept = kept_history_events(history, MOBILE_HISTORY)
     assert "Aggregate" not in kept._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.event_s for r in kept.collect()) == [times[0], times[3]]
+
+
+def test_islands_are_told_from_neighbouring_days_in_one_sort(spark):
+    # Made-up events of one phone: two a day apart, one much later.
+    day = 86400
+    rows = [("a", s, "1", None, None, None, None) for s in (10, day + 5, 9 * day)]
+    kept = spark.createDataFrame(rows, "id string, event_s long, accountmobile string, idnumber string, deviceid string, accountemail string, qqnumber string")
+    deltas = coverage_deltas(kept, "id", 3 * day)
+    steps = [(11, 1), (4 * day + 5, -1), (9 * day + 1, 1), (12 * day, -1)]
+    assert sorted(map(tuple, deltas.collect())) == sorted(("a", f, t, delta) for f in (0, 5) for t, delta in steps)
+    plan = deltas._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("HashAggregate") == 2  # the events of a day, within a task and over all
